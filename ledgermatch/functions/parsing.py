@@ -14,11 +14,12 @@ from ledgermatch.functions.text import _col, clean_text
 # A plain decimal or exponent number, optionally signed: 2, -1, 2.0, .5, 1., 1e3.
 NUMBER_SHAPE = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
-# A four-digit year, month and day joined by the same '-' or '/', optionally
-# followed by 'T' or a space and HH:MM, optional :SS and up to six fraction
-# digits, and an optional UTC offset (Z, +hh, +hhmm or +hh:mm) that is ignored.
+# A four-digit year, month and day joined by '-' or by '/' (the same both
+# times), optionally followed by 'T' or a space and HH:MM, optional :SS and up
+# to six fraction digits, and an optional UTC offset (Z, +hh, +hhmm or +hh:mm)
+# that is ignored.
 DATETIME_SHAPE = (
-    r"^\d{4}([-/])\d{1,2}\1\d{1,2}"
+    r"^\d{4}(-\d{1,2}-\d{1,2}|/\d{1,2}/\d{1,2})"
     r"([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
 )
 # The offset after a time, removed before the cast so it is not applied.
