@@ -94,12 +94,14 @@ def _hot_cells(bank_cells: DataFrame, cfg: ReconConfig) -> DataFrame:
 
 
 def match_candidates(expected: DataFrame, received: DataFrame,
-                     cfg: ReconConfig = ReconConfig(), split_hot_cells: bool = True) -> DataFrame:
+                     cfg: ReconConfig = ReconConfig(), split_hot_cells: bool = True,
+                     carry_left: tuple[str, ...] = (), carry_right: tuple[str, ...] = ()) -> DataFrame:
     """Every (payment, deposit) pair within the day window and amount tolerance.
 
     `expected` has txn_id, customer_id, txn_date, expected_amount; `received` has
     txn_id, bank_date, received_amount, transaction_type, is_fraud. Many-to-many,
-    repeated rows give repeated pairs, ids are not compared.
+    repeated rows give repeated pairs, ids are not compared. `carry_left` and
+    `carry_right` name extra columns passed through from each side.
     """
     days, abs_tol, rel_tol = cfg.match_days, cfg.abs_tol, cfg.rel_tol
     width = 2 * days + 1
@@ -110,7 +112,7 @@ def match_candidates(expected: DataFrame, received: DataFrame,
     left = (expected
             .where(F.col("txn_date").isNotNull() & F.col("expected_amount").isNotNull())
             .select(F.col("txn_id").alias("internal_txn_id"), "customer_id",
-                    F.col("txn_date").alias("internal_date"), "expected_amount",
+                    F.col("txn_date").alias("internal_date"), "expected_amount", *carry_left,
                     F.unix_date("txn_date").alias("_day"), tol.alias("_tol")))
     left = (left
             .withColumn("day_cell", F.explode(F.sequence(
@@ -123,7 +125,7 @@ def match_candidates(expected: DataFrame, received: DataFrame,
     right = (received
              .where(F.col("bank_date").isNotNull() & F.col("received_amount").isNotNull())
              .select(F.col("txn_id").alias("bank_txn_id"), "bank_date", "received_amount",
-                     "transaction_type", "is_fraud",
+                     "transaction_type", "is_fraud", *carry_right,
                      F.floor(F.unix_date("bank_date") / width).alias("day_cell"),
                      _cell(grid(F.col("received_amount"))).alias("amount_cell")))
 
@@ -151,7 +153,7 @@ def match_candidates(expected: DataFrame, received: DataFrame,
         "expected_amount", "received_amount",
         diff.alias("amount_diff"), F.abs(diff).alias("abs_amount_diff"),
         F.abs(F.datediff("bank_date", "internal_date")).cast("bigint").alias("abs_day_diff"),
-        "transaction_type", "is_fraud")
+        "transaction_type", "is_fraud", *carry_left, *carry_right)
 
 
 def best_matches(candidates: DataFrame, key: str = "internal_txn_id",

@@ -8,15 +8,21 @@ ledgermatch.session.output_root) and return what was published.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.config import ReconConfig
-from ledgermatch.operators import matching, periods, quality, queue, risk, staging
+from ledgermatch.operators import (approx, feedfiles, graph, insights, matching, model, onetoone,
+                                   periods, quality, queue, risk, staging)
 from ledgermatch.plans import jobs
-from ledgermatch.session import output_root
+from ledgermatch.session import output_root, scratch_path
 from ledgermatch.sources import feeds
 from ledgermatch.sources.store import OutputStore
+from ledgermatch.streaming import incremental
+from ledgermatch.streaming import matching as stream_matching
+from ledgermatch.streaming import staging as stream_staging
 
 DEFAULTS = ReconConfig()
 
@@ -301,3 +307,337 @@ def restart_reconciliation_after_stop(spark: SparkSession, data_dir: str) -> Dat
     except jobs.StoppedEarly:
         pass
     return _full_run(spark, data_dir, "restart").tables["mart.recon_kpis"]
+
+
+# ---------------------------------------------------------------- follow-up reports
+
+def candidate_ambiguity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ledger id: candidates, distinct bank ids and ties with the best."""
+    return insights.candidate_ambiguity(match_candidates_frame(spark, data_dir))
+
+
+def multi_claimed_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bank ids that won the best match for more than one ledger id."""
+    return insights.multi_claimed_deposits(best_matches_frame(spark, data_dir))
+
+
+def match_gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best matches by day gap and dollar-gap band."""
+    return insights.match_gap_distribution(best_matches_frame(spark, data_dir))
+
+
+def monthly_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: expected payments, matched ones and the matched share."""
+    return insights.monthly_match_rate(expected_payments(spark, data_dir),
+                                       best_matches_frame(spark, data_dir))
+
+
+def daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected against received totals per calendar day, with a status."""
+    return periods.compare_totals(expected_payments(spark, data_dir), "txn_date", "expected_amount",
+                                  received_deposits(spark, data_dir), "bank_date", "received_amount",
+                                  "day", DEFAULTS.monthly_tol, grain="day")
+
+
+def possible_double_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of ids that look like one payment recorded twice."""
+    return insights.possible_double_postings(expected_payments(spark, data_dir))
+
+
+def match_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs, matched ids and unmatched rows over a grid of match settings."""
+    return insights.match_parameter_sweep(expected_payments(spark, data_dir),
+                                          received_deposits(spark, data_dir))
+
+
+def _queue_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    best = best_matches_frame(spark, data_dir)
+    return queue.exception_queue(
+        matching.unmatched_expected(expected_payments(spark, data_dir), best),
+        matching.unmatched_received(received_deposits(spark, data_dir), best))
+
+
+def exception_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open exceptions by type and age band at 2025-01-31."""
+    return insights.exception_aging(_queue_frame(spark, data_dir))
+
+
+def unmatched_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unmatched payments totalled per customer."""
+    return insights.unmatched_by_customer(unmatched_ledger_payments(spark, data_dir))
+
+
+def top_unmatched_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty customers with the most unmatched dollars."""
+    return insights.top_unmatched_customers(unmatched_by_customer(spark, data_dir))
+
+
+def receiver_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Received deposits per receiving account and day."""
+    return insights.receiver_daily_totals(received_deposits(spark, data_dir))
+
+
+def payment_method_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger rows by month, payment method and status."""
+    return insights.payment_method_mix_by_month(staged_ledger_frame(spark, data_dir))
+
+
+def high_risk_unmatched_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unmatched deposits whose own risk tier is High or Medium."""
+    return insights.high_risk_unmatched_deposits(staged_bank_frame(spark, data_dir),
+                                                 best_matches_frame(spark, data_dir))
+
+
+def amount_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """z-score of each deposit against its sender's usual amount."""
+    return insights.amount_anomaly_scores(received_deposits(spark, data_dir))
+
+
+def risk_tier_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bank rows per month and risk tier."""
+    return insights.risk_tier_by_month(fraud_rule_flags_frame(spark, data_dir))
+
+
+def rule_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each fraud rule fires and how precise its hits are."""
+    return insights.rule_hit_rates(fraud_rule_flags_frame(spark, data_dir))
+
+
+def risk_tier_vs_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk tiers against the fraud label."""
+    return insights.risk_tier_vs_label(fraud_rule_flags_frame(spark, data_dir))
+
+
+def fraud_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud label rates per merchant category, channel and device."""
+    return insights.fraud_rate_by_segment(staged_bank_frame(spark, data_dir))
+
+
+def rule_threshold_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best F1 threshold per fraud rule on a fixed grid."""
+    return insights.rule_threshold_tuning(staged_bank_frame(spark, data_dir))
+
+
+def sender_rolling_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bank line with its sender's count and total over the last 24 hours."""
+    lines = staging.stage_bank(feedfiles.distinct_lines(_bank(spark, data_dir)),
+                               keep=("file_id", "line_no"))
+    return insights.sender_rolling_activity(lines)
+
+
+def shared_device_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sender accounts grouped into clusters linked by shared devices."""
+    return graph.shared_device_clusters(staged_bank_frame(spark, data_dir))
+
+
+# ---------------------------------------------------------------- delivered files
+
+def _files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.read_feed_files(spark, data_dir)
+
+
+def feed_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered file checked against its trailer (written)."""
+    return _save_one(spark, "feed_file_validation",
+                     feedfiles.feed_file_validation(_files(spark, data_dir),
+                                                    _ledger(spark, data_dir), _bank(spark, data_dir)),
+                     "mart", "feed_file_validation", data_dir, ())
+
+
+def late_arrivals_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late lines arrive after their event date, per feed and month."""
+    return feedfiles.late_arrivals(_ledger(spark, data_dir), _bank(spark, data_dir))
+
+
+def late_files_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files delivered late or out of order."""
+    return feedfiles.late_files(_files(spark, data_dir))
+
+
+def duplicate_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids used on more than one line, with their number of distinct contents."""
+    return feedfiles.duplicate_transaction_ids(_ledger(spark, data_dir), _bank(spark, data_dir))
+
+
+def _quarantine(spark: SparkSession, name: str, clean: DataFrame, bad: DataFrame,
+                layer_names: tuple[str, str]) -> DataFrame:
+    store = _store(spark, name)
+    run = store.begin("", resume=False)
+    run.save(clean, "stg", layer_names[0])
+    out = run.save(bad, "stg", layer_names[1])
+    run.commit()
+    return out
+
+
+def ledger_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split ledger lines into clean and quarantined; returns the quarantined."""
+    clean, bad = feedfiles.quarantine_ledger_lines(_ledger(spark, data_dir))
+    return _quarantine(spark, "ledger_line_quarantine", clean, bad,
+                       ("ledger_clean_lines", "ledger_quarantine"))
+
+
+def bank_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split bank lines into clean and quarantined; returns the quarantined."""
+    clean, bad = feedfiles.quarantine_bank_lines(_bank(spark, data_dir))
+    return _quarantine(spark, "bank_line_quarantine", clean, bad,
+                       ("bank_clean_lines", "bank_quarantine"))
+
+
+# ---------------------------------------------------------------- estimates
+
+def approx_distinct_senders_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct senders per month of received deposits."""
+    return approx.distinct_senders_by_month(received_deposits(spark, data_dir))
+
+
+def approx_amount_quantiles_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median, p90 and p99 deposit per month."""
+    return approx.amount_quantiles_by_month(received_deposits(spark, data_dir))
+
+
+def approx_top_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten receiving accounts with the most deposits."""
+    return approx.top_receivers(received_deposits(spark, data_dir))
+
+
+def approx_candidate_pair_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate pairs per payment month, counted before running the match."""
+    return approx.candidate_pair_count(expected_payments(spark, data_dir),
+                                       received_deposits(spark, data_dir))
+
+
+# ---------------------------------------------------------------- one-to-one
+
+def one_to_one_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Greedy best-first matching in which no row is used twice (written)."""
+    pairs = onetoone.one_to_one_matches(expected_payments(spark, data_dir),
+                                        received_deposits(spark, data_dir))
+    return _save_one(spark, "one_to_one_matching", pairs, "mart", "recon_one_to_one",
+                     data_dir, ())
+
+
+# ---------------------------------------------------------------- fraud model
+
+def _model_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staging.stage_bank(feedfiles.distinct_lines(_bank(spark, data_dir)),
+                              keep=("file_id", "line_no"))
+
+
+def fraud_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the fraud model, save it with its holdout lines, report holdout AUC."""
+    fitted, report, holdout = model.train_fraud_model(_model_lines(spark, data_dir))
+    store = _store(spark, "fraud_model")
+    run = store.begin("", resume=False)
+    fitted.write().save(f"{run.path}/model")
+    run.outputs["model.fraud"] = f"{run.path}/model"
+    run.save(holdout, "mart", "fraud_model_holdout")
+    out = run.save(report.coalesce(1), "mart", "fraud_model_report")
+    run.commit()
+    return out
+
+
+def fraud_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every bank line with the newest saved fraud model (trained first
+    when none is saved); the scores are written."""
+    from pyspark.ml import PipelineModel
+
+    store = _store(spark, "fraud_model")
+    manifest = store.latest_manifest()
+    if manifest is None:
+        fraud_model_train(spark, data_dir)
+        manifest = store.latest_manifest()
+    fitted = PipelineModel.load(manifest["outputs"]["model.fraud"])
+    return _save_one(spark, "fraud_model_scores",
+                     model.score_lines(fitted, _model_lines(spark, data_dir)),
+                     "mart", "fraud_scores", data_dir, ())
+
+
+# ---------------------------------------------------------------- incremental and streaming
+
+def _merge_all(spark: SparkSession, data_dir: str, feed: str, raw: DataFrame, stage) -> DataFrame:
+    root = f"{output_root(spark)}/incremental_{feed}"
+    target, log = f"{root}/staged", f"{root}/merged_files"
+    incremental.merge_new_files(spark, raw, _files(spark, data_dir), feed, target, log, stage)
+    return incremental.merged_table(spark, target)
+
+
+def incremental_ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge pending ledger files, in delivery order, into the staged ledger."""
+    return _merge_all(spark, data_dir, "ledger", _ledger(spark, data_dir),
+                      incremental.ledger_stage)
+
+
+def incremental_bank_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge pending bank files, in delivery order, into the staged bank feed."""
+    return _merge_all(spark, data_dir, "bank", _bank(spark, data_dir), incremental.bank_stage)
+
+
+def _landing(data_dir: str, table: str) -> str:
+    """Glob selecting a table's Parquet files as a stream source."""
+    return f"{data_dir.rstrip('/')}/{table}*.parquet"
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = f"{output_root(spark)}/{name}"
+    return f"{root}/sink", scratch_path(spark, f"{name}-progress")
+
+
+def _stream_stage(spark: SparkSession, data_dir: str, table: str, name: str, transform) -> DataFrame:
+    schema = feeds.read_table(spark, data_dir, table).schema
+    sink, progress = _stream_dirs(spark, name)
+    sink = f"{sink}-{uuid.uuid4().hex[:8]}"
+    stream_staging.stage_continuously(spark, _landing(data_dir, table), schema, transform,
+                                      sink, progress)
+    return spark.read.parquet(sink)
+
+
+def streaming_ledger_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage ledger lines as they land, once per line."""
+    return _stream_stage(spark, data_dir, feeds.LEDGER_TABLE, "streaming_ledger_staging",
+                         stream_staging.staged_ledger_stream)
+
+
+def streaming_bank_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage bank lines as they land, once per line."""
+    return _stream_stage(spark, data_dir, feeds.BANK_TABLE, "streaming_bank_staging",
+                         stream_staging.staged_bank_stream)
+
+
+def streaming_risk_tiering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk-tier bank lines as they land, once per line."""
+    return _stream_stage(spark, data_dir, feeds.BANK_TABLE, "streaming_risk_tiering",
+                         stream_staging.risk_stream)
+
+
+def streaming_monthly_bank_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-month bank totals kept current as lines land."""
+    schema = feeds.read_table(spark, data_dir, feeds.BANK_TABLE).schema
+    sink, progress = _stream_dirs(spark, "streaming_monthly_bank_totals")
+    sink = f"{sink}-{uuid.uuid4().hex[:8]}"
+    stream_staging.monthly_bank_totals_stream(spark, _landing(data_dir, feeds.BANK_TABLE),
+                                              schema, sink, progress)
+    return stream_staging.latest_version(spark, sink)
+
+
+def streaming_match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate pairs appended as either feed lands."""
+    sink, progress = _stream_dirs(spark, "streaming_match_candidates")
+    sink = f"{sink}-{uuid.uuid4().hex[:8]}"
+    stream_matching.candidate_stream(
+        spark, _landing(data_dir, feeds.LEDGER_TABLE),
+        feeds.read_table(spark, data_dir, feeds.LEDGER_TABLE).schema,
+        _landing(data_dir, feeds.BANK_TABLE),
+        feeds.read_table(spark, data_dir, feeds.BANK_TABLE).schema, sink, progress)
+    return spark.read.parquet(sink)
+
+
+def streaming_exception_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exception queue kept current as both feeds land."""
+    state, progress = _stream_dirs(spark, "streaming_exception_queue")
+    state = f"{state}-{uuid.uuid4().hex[:8]}"
+    stream_matching.exception_queue_stream(
+        spark, _landing(data_dir, feeds.LEDGER_TABLE),
+        feeds.read_table(spark, data_dir, feeds.LEDGER_TABLE).schema,
+        _landing(data_dir, feeds.BANK_TABLE),
+        feeds.read_table(spark, data_dir, feeds.BANK_TABLE).schema, state, progress)
+    return stream_staging.latest_version(spark, f"{state}/queue")
