@@ -8,6 +8,7 @@ ledgermatch.session.output_root) and return what was published.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,8 +56,15 @@ def received_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.received_deposits(staged_bank_frame(spark, data_dir))
 
 
-def _store(spark: SparkSession, name: str) -> OutputStore:
-    return OutputStore(spark, f"{output_root(spark)}/{name}")
+def _job_root(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Output folder of one job over one input folder; different inputs never
+    share merge logs, checkpoints or published runs."""
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+    return f"{output_root(spark)}/{name}/{tag}"
+
+
+def _store(spark: SparkSession, name: str, data_dir: str) -> OutputStore:
+    return OutputStore(spark, _job_root(spark, name, data_dir))
 
 
 def _paths(data_dir: str, *names: str) -> list[str]:
@@ -66,7 +74,7 @@ def _paths(data_dir: str, *names: str) -> list[str]:
 def _save_one(spark: SparkSession, name: str, df: DataFrame, layer: str, table: str,
               data_dir: str, inputs: tuple[str, ...]) -> DataFrame:
     """Store one relation as its own published run and return the stored table."""
-    store = _store(spark, name)
+    store = _store(spark, name, data_dir)
     run = store.begin("", resume=False)
     out = run.save(df, layer, table)
     run.commit()
@@ -78,7 +86,7 @@ def _save_one(spark: SparkSession, name: str, df: DataFrame, layer: str, table:
 def ingest_raw_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot both feeds as all-text raw tables and count their rows."""
     result = jobs.run_reconciliation(
-        spark, _ledger(spark, data_dir), _bank(spark, data_dir), _store(spark, "ingest"),
+        spark, _ledger(spark, data_dir), _bank(spark, data_dir), _store(spark, "ingest", data_dir),
         stages=("raw",), input_paths=None)
     return quality.row_counts(spark, {"raw.dirty": result.tables["raw.dirty"],
                                       "raw.fraud": result.tables["raw.fraud"]})
@@ -142,7 +150,7 @@ def match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _matching_run(spark: SparkSession, data_dir: str, name: str) -> jobs.JobResult:
     return jobs.run_reconciliation(
-        spark, _ledger(spark, data_dir), _bank(spark, data_dir), _store(spark, name),
+        spark, _ledger(spark, data_dir), _bank(spark, data_dir), _store(spark, name, data_dir),
         stages=("staging", "matching"),
         input_paths=_paths(data_dir, feeds.LEDGER_TABLE, feeds.BANK_TABLE))
 
@@ -227,7 +235,7 @@ def risk_flag_sample_export(spark: SparkSession, data_dir: str) -> DataFrame:
     flags = fraud_rule_flags(spark, data_dir)
     sample = (risk.sample_rows(flags, DEFAULTS.sample_rows, DEFAULTS.sample_seed)
               .where(F.col("txn_ts").isNotNull()))
-    store = _store(spark, "risk_flag_sample_export")
+    store = _store(spark, "risk_flag_sample_export", data_dir)
     run = store.begin("", resume=False)
     out = run.save(sample, "mart", "fraud_rule_flags_sample")
     run.export_csv(out, "fraud_rule_flags_sample")
@@ -239,7 +247,7 @@ def risk_flag_sample_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _full_run(spark: SparkSession, data_dir: str, name: str, **kwargs) -> jobs.JobResult:
     return jobs.run_reconciliation(
-        spark, _ledger(spark, data_dir), _bank(spark, data_dir), _store(spark, name),
+        spark, _ledger(spark, data_dir), _bank(spark, data_dir), _store(spark, name, data_dir),
         input_paths=_paths(data_dir, feeds.LEDGER_TABLE, feeds.BANK_TABLE), **kwargs)
 
 
@@ -283,7 +291,7 @@ def dashboard_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job, register raw/stg/mart databases, tables and the two views,
     and list each published relation with its row count."""
-    store = _store(spark, "catalog")
+    store = _store(spark, "catalog", data_dir)
     jobs.run_reconciliation(spark, _ledger(spark, data_dir), _bank(spark, data_dir), store,
                             input_paths=_paths(data_dir, feeds.LEDGER_TABLE, feeds.BANK_TABLE))
     registered = jobs.register_catalog(spark, store)
@@ -459,9 +467,9 @@ def duplicate_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return feedfiles.duplicate_transaction_ids(_ledger(spark, data_dir), _bank(spark, data_dir))
 
 
-def _quarantine(spark: SparkSession, name: str, clean: DataFrame, bad: DataFrame,
+def _quarantine(spark: SparkSession, name: str, data_dir: str, clean: DataFrame, bad: DataFrame,
                 layer_names: tuple[str, str]) -> DataFrame:
-    store = _store(spark, name)
+    store = _store(spark, name, data_dir)
     run = store.begin("", resume=False)
     run.save(clean, "stg", layer_names[0])
     out = run.save(bad, "stg", layer_names[1])
@@ -472,14 +480,14 @@ def _quarantine(spark: SparkSession, name: str, clean: DataFrame, bad: DataFrame
 def ledger_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split ledger lines into clean and quarantined; returns the quarantined."""
     clean, bad = feedfiles.quarantine_ledger_lines(_ledger(spark, data_dir))
-    return _quarantine(spark, "ledger_line_quarantine", clean, bad,
+    return _quarantine(spark, "ledger_line_quarantine", data_dir, clean, bad,
                        ("ledger_clean_lines", "ledger_quarantine"))
 
 
 def bank_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split bank lines into clean and quarantined; returns the quarantined."""
     clean, bad = feedfiles.quarantine_bank_lines(_bank(spark, data_dir))
-    return _quarantine(spark, "bank_line_quarantine", clean, bad,
+    return _quarantine(spark, "bank_line_quarantine", data_dir, clean, bad,
                        ("bank_clean_lines", "bank_quarantine"))
 
 
@@ -526,7 +534,7 @@ def _model_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the fraud model, save it with its holdout lines, report holdout AUC."""
     fitted, report, holdout = model.train_fraud_model(_model_lines(spark, data_dir))
-    store = _store(spark, "fraud_model")
+    store = _store(spark, "fraud_model", data_dir)
     run = store.begin("", resume=False)
     fitted.write().save(f"{run.path}/model")
     run.outputs["model.fraud"] = f"{run.path}/model"
@@ -541,7 +549,7 @@ def fraud_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     when none is saved); the scores are written."""
     from pyspark.ml import PipelineModel
 
-    store = _store(spark, "fraud_model")
+    store = _store(spark, "fraud_model", data_dir)
     manifest = store.latest_manifest()
     if manifest is None:
         fraud_model_train(spark, data_dir)
@@ -555,7 +563,7 @@ def fraud_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental and streaming
 
 def _merge_all(spark: SparkSession, data_dir: str, feed: str, raw: DataFrame, stage) -> DataFrame:
-    root = f"{output_root(spark)}/incremental_{feed}"
+    root = _job_root(spark, f"incremental_{feed}", data_dir)
     target, log = f"{root}/staged", f"{root}/merged_files"
     incremental.merge_new_files(spark, raw, _files(spark, data_dir), feed, target, log, stage)
     return incremental.merged_table(spark, target)
@@ -577,14 +585,14 @@ def _landing(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}*.parquet"
 
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    root = f"{output_root(spark)}/{name}"
+def _stream_dirs(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
+    root = _job_root(spark, name, data_dir)
     return f"{root}/sink", scratch_path(spark, f"{name}-progress")
 
 
 def _stream_stage(spark: SparkSession, data_dir: str, table: str, name: str, transform) -> DataFrame:
     schema = feeds.read_table(spark, data_dir, table).schema
-    sink, progress = _stream_dirs(spark, name)
+    sink, progress = _stream_dirs(spark, name, data_dir)
     sink = f"{sink}-{uuid.uuid4().hex[:8]}"
     stream_staging.stage_continuously(spark, _landing(data_dir, table), schema, transform,
                                       sink, progress)
@@ -612,7 +620,7 @@ def streaming_risk_tiering(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_monthly_bank_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-month bank totals kept current as lines land."""
     schema = feeds.read_table(spark, data_dir, feeds.BANK_TABLE).schema
-    sink, progress = _stream_dirs(spark, "streaming_monthly_bank_totals")
+    sink, progress = _stream_dirs(spark, "streaming_monthly_bank_totals", data_dir)
     sink = f"{sink}-{uuid.uuid4().hex[:8]}"
     stream_staging.monthly_bank_totals_stream(spark, _landing(data_dir, feeds.BANK_TABLE),
                                               schema, sink, progress)
@@ -621,7 +629,7 @@ def streaming_monthly_bank_totals(spark: SparkSession, data_dir: str) -> DataFra
 
 def streaming_match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate pairs appended as either feed lands."""
-    sink, progress = _stream_dirs(spark, "streaming_match_candidates")
+    sink, progress = _stream_dirs(spark, "streaming_match_candidates", data_dir)
     sink = f"{sink}-{uuid.uuid4().hex[:8]}"
     stream_matching.candidate_stream(
         spark, _landing(data_dir, feeds.LEDGER_TABLE),
@@ -633,7 +641,7 @@ def streaming_match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_exception_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exception queue kept current as both feeds land."""
-    state, progress = _stream_dirs(spark, "streaming_exception_queue")
+    state, progress = _stream_dirs(spark, "streaming_exception_queue", data_dir)
     state = f"{state}-{uuid.uuid4().hex[:8]}"
     stream_matching.exception_queue_stream(
         spark, _landing(data_dir, feeds.LEDGER_TABLE),

@@ -18,7 +18,11 @@ _READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "enforceSchema": "false",
+    # A quoted empty field ("") is read as this marker and turned back into an
+    # empty string below, while an unquoted empty field stays NULL.
+    "emptyValue": "\u0001",
 }
+_EMPTY_MARK = "\u0001"
 
 # Writer dialect: header, comma separator, quotes doubled inside quoted values,
 # values not trimmed, empty strings written as "" and NULLs as nothing,
@@ -40,7 +44,8 @@ def read_feed_csv(spark: SparkSession, path: str | list[str], required: tuple[st
                   multiline: bool = True, with_source: bool = False) -> DataFrame:
     """Read delivered CSV files (a file, folder or glob) with every column as text.
 
-    Quoted fields may hold commas, doubled quotes and line breaks. `multiline`
+    Quoted fields may hold commas, doubled quotes and line breaks. An empty
+    field is NULL and a quoted empty field ("") an empty string. `multiline`
     allows line breaks inside quoted fields; it reads each file in one task, so a
     feed made of many files still spreads over the cluster. Extra columns pass
     through; missing required ones raise MissingColumnsError. With `with_source`
@@ -48,10 +53,13 @@ def read_feed_csv(spark: SparkSession, path: str | list[str], required: tuple[st
     """
     reader = spark.read.options(**_READ_OPTIONS).option("multiLine", str(multiline).lower())
     df = reader.csv(path)
-    df = df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
+    source = [F.col("_metadata.file_path").alias("source_file")] if with_source else []
+    def text(c: str):
+        value = F.col(f"`{c}`").cast("string")
+        return F.when(value == F.lit(_EMPTY_MARK), F.lit("")).otherwise(value).alias(c)
+
+    df = df.select(*[text(c) for c in df.columns], *source)
     require_columns(df, required, f"CSV feed {path}")
-    if with_source:
-        df = df.withColumn("source_file", F.col("_metadata.file_path"))
     return df
 
 
