@@ -22,6 +22,7 @@ def shared_device_clusters(bank: DataFrame, checkpoint_every: int = 3,
              .select(F.col("sender_account").alias("s"), F.col("device_hash").alias("d"))
              .distinct())
     labels = edges.select("s").distinct().withColumn("label", F.col("s"))
+    previous = None
     rounds = 0
     while True:
         rounds += 1
@@ -34,6 +35,9 @@ def shared_device_clusters(bank: DataFrame, checkpoint_every: int = 3,
                            (F.coalesce("new_label", "label") < F.col("label")).alias("_changed")))
         updated = updated.checkpoint() if rounds % checkpoint_every == 0 else updated.cache()
         changed = updated.where(F.col("_changed")).limit(1).count()
+        if previous is not None:
+            previous.unpersist()
+        previous = updated
         labels = updated.select("s", "label")
         if changed == 0 or rounds >= max_rounds:
             break

@@ -16,6 +16,10 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.ui.enabled": "false",
+    # Staged feeds carry many derived columns; inferring filters from every
+    # column constraint makes planning of later joins slow, and it adds nothing
+    # to these plans.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 OUTPUT_ROOT_CONF = "spark.ledgermatch.outputRoot"

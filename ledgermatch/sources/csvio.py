@@ -74,6 +74,14 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def read_export_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read an export back with its original schema."""
-    return (spark.read.options(**_WRITE_OPTIONS).option("multiLine", "true")
-            .schema(schema).csv(path))
+    """Read an export back with its original schema; quoted empty strings come
+    back as empty strings and empty fields as NULL."""
+    df = (spark.read.options(**_WRITE_OPTIONS).option("multiLine", "true")
+          .option("emptyValue", _EMPTY_MARK).schema(schema).csv(path))
+    cols = []
+    for field in schema.fields:
+        c = F.col(f"`{field.name}`")
+        if field.dataType.simpleString() == "string":
+            c = F.when(c == F.lit(_EMPTY_MARK), F.lit("")).otherwise(c)
+        cols.append(c.alias(field.name))
+    return df.select(*cols)

@@ -47,3 +47,10 @@ def assert_same_rows(spark_df, data_dir: str, sql: str, digits: int = 4) -> int:
         raise AssertionError(f"rows differ: {len(got)} vs {len(expected)}; "
                              f"missing {missing}; extra {extra}")
     return len(got)
+
+
+def same_multiset(a, b, digits: int = 6) -> bool:
+    """True when two small DataFrames hold the same rows, compared in Python."""
+    cols = a.columns
+    return multiset([tuple(r) for r in a.select(*cols).collect()], digits) == multiset(
+        [tuple(r) for r in b.select(*cols).collect()], digits)

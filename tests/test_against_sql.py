@@ -1,0 +1,47 @@
+"""Queries compared with their plain-SQL statements run in DuckDB."""
+
+import pytest
+
+from ledgermatch.plans import plain_sql as S
+from ledgermatch.plans import queries as Q
+from tests.compare import assert_same_rows
+from tests.conftest import data_dir
+
+CASES = [
+    (Q.staged_ledger_frame, S.STAGED_LEDGER_ROWS_SQL),
+    (Q.staged_bank_frame, S.STAGED_BANK_ROWS_SQL),
+    (Q.match_candidates, S.MATCH_CANDIDATES_SQL),
+    (Q.best_matches_frame, S.BEST_MATCHES_SQL),
+    (Q.unmatched_ledger_payments, S.UNMATCHED_LEDGER_SQL),
+    (Q.unmatched_bank_deposits, S.UNMATCHED_BANK_SQL),
+    (Q.reconciliation_kpis, S.RECONCILIATION_KPIS_SQL),
+    (Q.exception_queue, S.EXCEPTION_QUEUE_SQL),
+    (Q.ledger_quality_summary, S.LEDGER_QUALITY_SQL),
+    (Q.bank_quality_summary, S.BANK_QUALITY_SQL),
+    (Q.monthly_exceptions, S.MONTHLY_EXCEPTIONS_SQL),
+    (Q.fraud_rule_flags_frame, S.FRAUD_RULE_FLAGS_SQL),
+    (Q.candidate_ambiguity, S.CANDIDATE_AMBIGUITY_SQL),
+    (Q.multi_claimed_deposits, S.MULTI_CLAIMED_DEPOSITS_SQL),
+    (Q.monthly_match_rate, S.MONTHLY_MATCH_RATE_SQL),
+    (Q.daily_reconciliation, S.DAILY_RECONCILIATION_SQL),
+    (Q.top_unmatched_customers, S.TOP_UNMATCHED_CUSTOMERS_SQL),
+    (Q.rule_hit_rates, S.RULE_HIT_RATES_SQL),
+    (Q.fraud_rate_by_segment, S.FRAUD_RATE_BY_SEGMENT_SQL),
+    (Q.high_risk_unmatched_deposits, S.HIGH_RISK_UNMATCHED_SQL),
+    (Q.amount_anomaly_scores, S.AMOUNT_ANOMALY_SQL),
+    (Q.possible_double_postings, S.POSSIBLE_DOUBLE_POSTINGS_SQL),
+    (Q.sender_rolling_activity, S.SENDER_ROLLING_ACTIVITY_SQL),
+    (Q.duplicate_transaction_ids, S.DUPLICATE_TRANSACTION_IDS_SQL),
+    (Q.feed_file_validation, S.FEED_FILE_VALIDATION_SQL),
+    (Q.late_arrivals_report, S.LATE_ARRIVALS_SQL),
+    (Q.late_files_report, S.LATE_FILES_SQL),
+    (Q.ledger_line_quarantine, S.LEDGER_QUARANTINE_SQL),
+    (Q.bank_line_quarantine, S.BANK_QUARANTINE_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
+def test_query_matches_sql(spark, scale, query, sql):
+    folder = data_dir(scale)
+    assert_same_rows(query(spark, folder), folder, sql)
