@@ -94,7 +94,7 @@ def _hot_cells(bank_cells: DataFrame, cfg: ReconConfig) -> DataFrame:
 
 
 def match_candidates(expected: DataFrame, received: DataFrame,
-                     cfg: ReconConfig = ReconConfig(), split_hot_cells: bool = True,
+                     cfg: ReconConfig = ReconConfig(), split_hot_cells: bool = False,
                      carry_left: tuple[str, ...] = (), carry_right: tuple[str, ...] = ()) -> DataFrame:
     """Every (payment, deposit) pair within the day window and amount tolerance.
 
@@ -102,6 +102,12 @@ def match_candidates(expected: DataFrame, received: DataFrame,
     txn_id, bank_date, received_amount, transaction_type, is_fraud. Many-to-many,
     repeated rows give repeated pairs, ids are not compared. `carry_left` and
     `carry_right` name extra columns passed through from each side.
+
+    With `split_hot_cells`, an extra pass over the deposits' dates and amounts
+    finds crowded cells and spreads them over several tasks (see module doc);
+    use it when `received` is a stored table, so the pass reads two columns.
+    Without it, a crowded cell is left to adaptive execution, which splits
+    oversized join partitions at run time.
     """
     days, abs_tol, rel_tol = cfg.match_days, cfg.abs_tol, cfg.rel_tol
     width = 2 * days + 1

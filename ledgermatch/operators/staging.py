@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.functions import (
@@ -121,28 +121,42 @@ def stage_bank(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def expected_payments(ledger: DataFrame) -> DataFrame:
+def _select_where(df: DataFrame, columns: list, keep: Column, fenced: bool) -> DataFrame:
+    """Rows of `df` where `keep` holds, projected to `columns`.
+
+    With `fenced`, the columns and the test are computed once, in one pass, and
+    the filter applies to the results: the optimizer cannot move the test below
+    the parsing (where it would parse every tested field a second time, and
+    ahead of any redistribution of the rows). Use it when `df` is computed from
+    raw text; leave it off for a stored staged table, whose filters should reach
+    the Parquet scan.
+    """
+    if not fenced:
+        return df.where(keep).select(*columns)
+    packed = df.select(F.inline(F.array(F.struct(*columns, keep.alias("_keep")))))
+    return packed.where(F.col("_keep")).drop("_keep")
+
+
+def expected_payments(ledger: DataFrame, fenced: bool = False) -> DataFrame:
     """Ledger payments that should reach the bank: Completed, dated, positive.
 
     NULL ids and repeated rows stay in.
     """
-    return (ledger
-            .where((F.col("transaction_status") == "Completed")
-                   & F.col("txn_date").isNotNull()
-                   & F.col("gross_amount").isNotNull()
-                   & (F.col("gross_amount") > 0))
-            .select("txn_id", "customer_id", "txn_date",
-                    F.col("gross_amount").alias("expected_amount"), "payment_method"))
+    keep = ((F.col("transaction_status") == "Completed") & F.col("txn_date").isNotNull()
+            & F.col("gross_amount").isNotNull() & (F.col("gross_amount") > 0))
+    columns = [F.col("txn_id"), F.col("customer_id"), F.col("txn_date"),
+               F.col("gross_amount").alias("expected_amount"), F.col("payment_method")]
+    return _select_where(ledger, columns, F.coalesce(keep, F.lit(False)), fenced)
 
 
-def received_deposits(bank: DataFrame) -> DataFrame:
+def received_deposits(bank: DataFrame, fenced: bool = False) -> DataFrame:
     """Bank rows that count as received: dated with a positive amount, by bank date.
 
     Transaction type and fraud label do not filter.
     """
-    return (bank
-            .where(F.col("txn_ts").isNotNull() & F.col("amount").isNotNull()
-                   & (F.col("amount") > 0))
-            .select("txn_id", F.col("txn_ts").cast("date").alias("bank_date"),
-                    "sender_account", "receiver_account",
-                    F.col("amount").alias("received_amount"), "transaction_type", "is_fraud"))
+    keep = F.col("txn_ts").isNotNull() & F.col("amount").isNotNull() & (F.col("amount") > 0)
+    columns = [F.col("txn_id"), F.col("txn_ts").cast("date").alias("bank_date"),
+               F.col("sender_account"), F.col("receiver_account"),
+               F.col("amount").alias("received_amount"), F.col("transaction_type"),
+               F.col("is_fraud")]
+    return _select_where(bank, columns, F.coalesce(keep, F.lit(False)), fenced)

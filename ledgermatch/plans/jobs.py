@@ -3,7 +3,8 @@
 The full job runs these stages, each stored before the next reads it so that a
 lost executor only recomputes from the last stored table:
 
-  raw       raw.dirty, raw.fraud           snapshot of both feeds as text
+  raw       raw.dirty, raw.fraud           snapshot of both feeds as text (optional;
+                                           otherwise the raw layer is the inputs)
   staging   stg.dirty_clean, stg.fraud_clean
   matching  mart.recon_match_candidates, mart.recon_txn_matches,
             mart.recon_unmatched_internal, mart.recon_unmatched_bank,
@@ -19,6 +20,7 @@ All outputs of a run are published together (see sources.store).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +47,9 @@ _SMALL_EXPORTS = {"recon_monthly", "dirty_quality_summary", "fraud_quality_summa
                   "recon_kpis"}
 
 ALL_STAGES = ("raw", "staging", "matching", "periods", "risk", "exports")
+# The full job without a copy of the raw feeds: the raw layer then points at
+# the stored inputs.
+DEFAULT_STAGES = ALL_STAGES[1:]
 
 
 class StoppedEarly(RuntimeError):
@@ -79,7 +84,7 @@ def planned_outputs(stages: tuple[str, ...]) -> dict[str, str]:
         "periods": ["mart.dirty_quality_summary", "mart.fraud_quality_summary",
                     "mart.recon_monthly", "mart.recon_exceptions"],
         "risk": ["mart.fraud_rule_flags"],
-        "exports": [f"exports.{n}" for n, _ in EXPORTS],
+        "exports": ["mart.fraud_rule_flags_sample"] + [f"exports.{n}" for n, _ in EXPORTS],
     }
     for stage in stages:
         for key in names[stage]:
@@ -89,14 +94,19 @@ def planned_outputs(stages: tuple[str, ...]) -> dict[str, str]:
 
 def run_reconciliation(spark: SparkSession, ledger_raw: DataFrame, bank_raw: DataFrame,
                        store: OutputStore, cfg: ReconConfig = ReconConfig(),
-                       stages: tuple[str, ...] = ALL_STAGES, input_paths: list[str] | None = None,
+                       stages: tuple[str, ...] = DEFAULT_STAGES,
+                       input_paths: list[str] | None = None,
                        resume: bool = True, stop_after: str | None = None,
-                       exports: tuple[str, ...] | None = None) -> JobResult:
+                       exports: tuple[str, ...] | None = None,
+                       parallel: bool = True) -> JobResult:
     """Run the chosen stages over the raw feeds and publish their outputs together.
 
-    `input_paths` identify the inputs so that a restart after a stop can reuse the
-    stages that finished; `stop_after` ends the run (unpublished) after a stage;
-    `exports` limits which dashboard files are written.
+    `input_paths` (ledger, bank) identify the inputs: a restart after a stop
+    reuses the stages that finished over the same inputs, and when the raw
+    snapshot stage is not run the raw layer points at the inputs themselves.
+    `stop_after` ends the run (unpublished) after a stage; `exports` limits which
+    dashboard files are written. With `parallel`, the matching, period and risk
+    stages, which only share the staged tables, run as concurrent Spark jobs.
     """
     feeds.require_columns(ledger_raw, feeds.LEDGER_COLUMNS, "ledger feed")
     feeds.require_columns(bank_raw, feeds.BANK_COLUMNS, "bank feed")
@@ -116,18 +126,20 @@ def run_reconciliation(spark: SparkSession, ledger_raw: DataFrame, bank_raw: Dat
         t["raw.dirty"] = run.save(feeds.raw_ledger_text(ledger_raw), "raw", "dirty")
         t["raw.fraud"] = run.save(feeds.raw_bank_text(bank_raw), "raw", "fraud")
         done("raw")
+    elif input_paths and len(input_paths) == 2:
+        run.outputs["raw.dirty"], run.outputs["raw.fraud"] = input_paths
     src_ledger = t.get("raw.dirty", ledger_raw)
     src_bank = t.get("raw.fraud", bank_raw)
 
-    if needs_ledger:
-        t["stg.dirty_clean"] = run.save(staging.stage_ledger(src_ledger), "stg", "dirty_clean")
-    t["stg.fraud_clean"] = run.save(staging.stage_bank(src_bank), "stg", "fraud_clean")
+    staged = [("stg", "dirty_clean", lambda: staging.stage_ledger(src_ledger))] if needs_ledger else []
+    staged.append(("stg", "fraud_clean", lambda: staging.stage_bank(src_bank)))
+    _run_all(run, t, staged, parallel)
     _views(t)
     done("staging")
 
-    if "matching" in stages:
+    def matching_stage() -> None:
         expected, received = t["mart.internal_expected"], t["mart.bank_received"]
-        cand = run.save(matching.match_candidates(expected, received, cfg),
+        cand = run.save(matching.match_candidates(expected, received, cfg, split_hot_cells=True),
                         "mart", "recon_match_candidates")
         best = run.save(matching.best_matches(cand), "mart", "recon_txn_matches")
         un_l = run.save(matching.unmatched_expected(expected, best),
@@ -140,9 +152,8 @@ def run_reconciliation(spark: SparkSession, ledger_raw: DataFrame, bank_raw: Dat
         t.update({"mart.recon_match_candidates": cand, "mart.recon_txn_matches": best,
                   "mart.recon_unmatched_internal": un_l, "mart.recon_unmatched_bank": un_b,
                   "mart.recon_kpis": kpis, "mart.exception_queue": q})
-        done("matching")
 
-    if "periods" in stages:
+    def periods_stage() -> None:
         ledger, bank = t["stg.dirty_clean"], t["stg.fraud_clean"]
         t["mart.dirty_quality_summary"] = run.save(
             quality.ledger_quality(ledger).coalesce(1), "mart", "dirty_quality_summary")
@@ -154,38 +165,68 @@ def run_reconciliation(spark: SparkSession, ledger_raw: DataFrame, bank_raw: Dat
         t["mart.recon_monthly"] = monthly
         t["mart.recon_exceptions"] = run.save(
             periods.monthly_exceptions(monthly, cfg.monthly_tol), "mart", "recon_exceptions")
-        done("periods")
 
-    if "risk" in stages:
+    def risk_stage() -> None:
         t["mart.fraud_rule_flags"] = run.save(risk.score_risk(t["stg.fraud_clean"], cfg),
                                               "mart", "fraud_rule_flags")
-        done("risk")
+
+    middle = [(name, fn) for name, fn in (("matching", matching_stage), ("periods", periods_stage),
+                                          ("risk", risk_stage)) if name in stages]
+    if stop_after in {name for name, _ in middle}:
+        parallel_middle = False
+    else:
+        parallel_middle = parallel
+    if parallel_middle and len(middle) > 1:
+        with ThreadPoolExecutor(max_workers=len(middle)) as pool:
+            for future in [pool.submit(fn) for _, fn in middle]:
+                future.result()
+    else:
+        for name, fn in middle:
+            fn()
+            done(name)
 
     export_rows: dict[str, int] = {}
     if "exports" in stages:
-        for name, source in EXPORTS:
-            if exports is not None and name not in exports:
-                continue
+        def export(name: str, source: str | None) -> None:
             if source is None:
                 flags = t["mart.fraud_rule_flags"]
-                df = (risk.sample_rows(flags, cfg.sample_rows, cfg.sample_seed)
-                      .where(F.col("txn_ts").isNotNull()))
+                df = run.save(risk.sample_rows(flags, cfg.sample_rows, cfg.sample_seed)
+                              .where(F.col("txn_ts").isNotNull()), "mart", "fraud_rule_flags_sample")
             else:
                 df = t[source]
             if source == "mart.recon_monthly":
                 df = df.orderBy(F.col("month").asc_nulls_last())
-            path = run.export_csv(df, name, single_file=name in _SMALL_EXPORTS)
-            export_rows[name] = _csv_rows(spark, path)
+            run.export_csv(df, name, single_file=name in _SMALL_EXPORTS)
+            # Every export is written from a stored table, so its row count is
+            # the stored table's (read from Parquet metadata).
+            export_rows[name] = df.count()
+
+        chosen = [(n, src) for n, src in EXPORTS if exports is None or n in exports]
+        if parallel:
+            with ThreadPoolExecutor(max_workers=4) as pool:
+                for future in [pool.submit(export, n, src) for n, src in chosen]:
+                    future.result()
+        else:
+            for n, src in chosen:
+                export(n, src)
         done("exports")
 
     manifest = run.commit()
     return JobResult(tables=t, export_rows=export_rows, manifest=manifest, reused=run.reused)
 
 
-def _csv_rows(spark: SparkSession, path: str) -> int:
-    """Data rows in a headed CSV export folder (header lines not counted)."""
-    return (spark.read.option("header", "true").option("multiLine", "true")
-            .option("escape", '"').csv(path).count())
+def _run_all(run: Run, t: dict[str, DataFrame], saves, parallel: bool) -> None:
+    """Store each (layer, name, build) and record it in `t`, concurrently if asked."""
+    def one(layer: str, name: str, build) -> None:
+        t[f"{layer}.{name}"] = run.save(build(), layer, name)
+
+    if parallel and len(saves) > 1:
+        with ThreadPoolExecutor(max_workers=len(saves)) as pool:
+            for future in [pool.submit(one, *s) for s in saves]:
+                future.result()
+    else:
+        for s in saves:
+            one(*s)
 
 
 def published_views(spark: SparkSession, store: OutputStore) -> dict[str, DataFrame]:

@@ -48,12 +48,12 @@ def staged_bank_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expected_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed, dated, positive ledger payments (the bank should show them)."""
-    return staging.expected_payments(staged_ledger_frame(spark, data_dir))
+    return staging.expected_payments(staged_ledger_frame(spark, data_dir), fenced=True)
 
 
 def received_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated, positive bank rows reduced to their bank date."""
-    return staging.received_deposits(staged_bank_frame(spark, data_dir))
+    return staging.received_deposits(staged_bank_frame(spark, data_dir), fenced=True)
 
 
 def _job_root(spark: SparkSession, name: str, data_dir: str) -> str:

@@ -50,8 +50,24 @@ def table_path(directory: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, directory: str, name: str) -> DataFrame:
-    """A Parquet table stored as `<directory>/<name>.parquet`."""
-    return spark.read.parquet(table_path(directory, name))
+    """A Parquet table stored as `<directory>/<name>.parquet`, spread over the
+    cluster (see spread)."""
+    return spread(spark.read.parquet(table_path(directory, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A feed delivered as one large file with a single row group is read by one
+    task, and everything fused into that scan (all the parsing) would then run
+    on one core. Such a scan is redistributed round-robin first. A scan of many
+    files already has enough partitions and is returned unchanged, so this adds
+    no shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_ledger(spark: SparkSession, directory: str) -> DataFrame:
