@@ -46,6 +46,15 @@ EXPORTS = (
 _SMALL_EXPORTS = {"recon_monthly", "dirty_quality_summary", "fraud_quality_summary",
                   "recon_kpis"}
 
+# Relations published as catalog tables (the export sample is a file only).
+CATALOG_TABLES = (
+    "raw.dirty", "raw.fraud", "stg.dirty_clean", "stg.fraud_clean",
+    "mart.dirty_quality_summary", "mart.fraud_quality_summary", "mart.recon_monthly",
+    "mart.recon_exceptions", "mart.recon_match_candidates", "mart.recon_txn_matches",
+    "mart.recon_unmatched_internal", "mart.recon_unmatched_bank", "mart.recon_kpis",
+    "mart.fraud_rule_flags", "mart.exception_queue",
+)
+
 ALL_STAGES = ("raw", "staging", "matching", "periods", "risk", "exports")
 # The full job without a copy of the raw feeds: the raw layer then points at
 # the stored inputs.
@@ -254,7 +263,7 @@ def register_catalog(spark: SparkSession, store: OutputStore) -> list[tuple[str,
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
     for key, location in sorted(manifest["outputs"].items()):
         layer, name = key.split(".", 1)
-        if layer == "exports":
+        if key not in CATALOG_TABLES:
             continue
         spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
         spark.catalog.createTable(f"{layer}.{name}", path=location, source="parquet")

@@ -121,18 +121,18 @@ def bank_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def describe_raw_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns and types of both raw tables, as read."""
     return quality.describe_schema(spark, {
-        feeds.LEDGER_TABLE: feeds.read_table(spark, data_dir, feeds.LEDGER_TABLE),
-        feeds.BANK_TABLE: feeds.read_table(spark, data_dir, feeds.BANK_TABLE)})
+        feeds.LEDGER_TABLE: feeds.read_table(spark, data_dir, feeds.LEDGER_TABLE, False),
+        feeds.BANK_TABLE: feeds.read_table(spark, data_dir, feeds.BANK_TABLE, False)})
 
 
 def preview_ledger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five raw ledger rows, unchanged."""
-    return quality.preview(feeds.read_table(spark, data_dir, feeds.LEDGER_TABLE))
+    return quality.preview(feeds.read_table(spark, data_dir, feeds.LEDGER_TABLE, False))
 
 
 def preview_bank_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five raw bank feed rows, unchanged."""
-    return quality.preview(feeds.read_table(spark, data_dir, feeds.BANK_TABLE))
+    return quality.preview(feeds.read_table(spark, data_dir, feeds.BANK_TABLE, False))
 
 
 # ---------------------------------------------------------------- matching
@@ -591,7 +591,7 @@ def _stream_dirs(spark: SparkSession, name: str, data_dir: str) -> tuple[str, st
 
 
 def _stream_stage(spark: SparkSession, data_dir: str, table: str, name: str, transform) -> DataFrame:
-    schema = feeds.read_table(spark, data_dir, table).schema
+    schema = feeds.read_table(spark, data_dir, table, False).schema
     sink, progress = _stream_dirs(spark, name, data_dir)
     sink = f"{sink}-{uuid.uuid4().hex[:8]}"
     stream_staging.stage_continuously(spark, _landing(data_dir, table), schema, transform,
@@ -619,7 +619,7 @@ def streaming_risk_tiering(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_monthly_bank_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-month bank totals kept current as lines land."""
-    schema = feeds.read_table(spark, data_dir, feeds.BANK_TABLE).schema
+    schema = feeds.read_table(spark, data_dir, feeds.BANK_TABLE, False).schema
     sink, progress = _stream_dirs(spark, "streaming_monthly_bank_totals", data_dir)
     sink = f"{sink}-{uuid.uuid4().hex[:8]}"
     stream_staging.monthly_bank_totals_stream(spark, _landing(data_dir, feeds.BANK_TABLE),
@@ -633,9 +633,9 @@ def streaming_match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = f"{sink}-{uuid.uuid4().hex[:8]}"
     stream_matching.candidate_stream(
         spark, _landing(data_dir, feeds.LEDGER_TABLE),
-        feeds.read_table(spark, data_dir, feeds.LEDGER_TABLE).schema,
+        feeds.read_table(spark, data_dir, feeds.LEDGER_TABLE, False).schema,
         _landing(data_dir, feeds.BANK_TABLE),
-        feeds.read_table(spark, data_dir, feeds.BANK_TABLE).schema, sink, progress)
+        feeds.read_table(spark, data_dir, feeds.BANK_TABLE, False).schema, sink, progress)
     return spark.read.parquet(sink)
 
 
@@ -645,7 +645,7 @@ def streaming_exception_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     state = f"{state}-{uuid.uuid4().hex[:8]}"
     stream_matching.exception_queue_stream(
         spark, _landing(data_dir, feeds.LEDGER_TABLE),
-        feeds.read_table(spark, data_dir, feeds.LEDGER_TABLE).schema,
+        feeds.read_table(spark, data_dir, feeds.LEDGER_TABLE, False).schema,
         _landing(data_dir, feeds.BANK_TABLE),
-        feeds.read_table(spark, data_dir, feeds.BANK_TABLE).schema, state, progress)
+        feeds.read_table(spark, data_dir, feeds.BANK_TABLE, False).schema, state, progress)
     return stream_staging.latest_version(spark, f"{state}/queue")

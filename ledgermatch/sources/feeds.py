@@ -49,10 +49,11 @@ def table_path(directory: str, name: str) -> str:
     return f"{directory.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, directory: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, directory: str, name: str, spread_rows: bool = True) -> DataFrame:
     """A Parquet table stored as `<directory>/<name>.parquet`, spread over the
-    cluster (see spread)."""
-    return spread(spark.read.parquet(table_path(directory, name)))
+    cluster (see spread) unless `spread_rows` is false."""
+    df = spark.read.parquet(table_path(directory, name))
+    return spread(df) if spread_rows else df
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def read_bank(spark: SparkSession, directory: str) -> DataFrame:
 def read_feed_files(spark: SparkSession, directory: str) -> DataFrame:
     """One row per delivered file: id, name, feed, business date, delivery time,
     declared rows."""
-    return read_table(spark, directory, FILES_TABLE)
+    return read_table(spark, directory, FILES_TABLE, spread_rows=False)
 
 
 def raw_ledger_text(df: DataFrame) -> DataFrame:
