@@ -9,12 +9,29 @@ from ledgermatch.functions.text import _col
 
 # Money totals are summed as fixed-point decimals (six places) and returned as
 # doubles, so a total does not depend on how rows are split across partitions.
+# Values too large for the fixed-point type (absurd amounts in dirty feeds) are
+# summed as doubles instead of failing the query.
 _SUM_TYPE = "decimal(38,6)"
+_FIXED_LIMIT = 1e18
+
+
+def fixed_point(c: Column) -> Column:
+    """The value as a six-place decimal when it fits, else NULL."""
+    return F.when(F.abs(c) < F.lit(_FIXED_LIMIT), c).cast(_SUM_TYPE)
+
+
+def oversized(c: Column) -> Column:
+    """The value when it is too large for fixed_point, else NULL."""
+    return F.when(F.abs(c) >= F.lit(_FIXED_LIMIT), c)
 
 
 def exact_sum(c: Column | str) -> Column:
     """Partition-independent sum of a double column; NULL over no values."""
-    return F.sum(_col(c).cast(_SUM_TYPE)).cast("double")
+    c = _col(c)
+    fixed = F.sum(fixed_point(c)).cast("double")
+    large = F.sum(oversized(c))
+    return (F.when(large.isNull(), fixed)
+            .otherwise(F.coalesce(fixed, F.lit(0.0)) + large))
 
 
 def sum_flags(cond: Column) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.config import ReconConfig
 from ledgermatch.functions import count_if_true, exact_sum
+from ledgermatch.functions.aggregates import fixed_point, oversized
 from ledgermatch.operators import matching, periods, risk, staging
 
 
@@ -340,8 +341,10 @@ def sender_rolling_activity(lines: DataFrame, window_hours: int = 24) -> DataFra
     w = (Window.partitionBy("sender_account", "_slice").orderBy("_us")
          .rangeBetween(-span + 1, 0))
     return (both.withColumn("tx_24h", F.count(F.lit(1)).over(w))
-            .withColumn("amount_24h", F.sum(F.col("amount").cast("decimal(38,6)")).over(w)
-                        .cast("double"))
+            .withColumn("_fixed", F.sum(fixed_point(F.col("amount"))).over(w).cast("double"))
+            .withColumn("_large", F.sum(oversized(F.col("amount"))).over(w))
+            .withColumn("amount_24h", F.when(F.col("_large").isNull(), F.col("_fixed"))
+                        .otherwise(F.coalesce("_fixed", F.lit(0.0)) + F.col("_large")))
             .where(F.col("_own"))
             .select("file_id", "line_no", "sender_account", "txn_ts",
                     F.col("tx_24h").cast("bigint"), "amount_24h"))

@@ -146,7 +146,7 @@ def expected_payments(ledger: DataFrame, fenced: bool = False) -> DataFrame:
             & F.col("gross_amount").isNotNull() & (F.col("gross_amount") > 0))
     columns = [F.col("txn_id"), F.col("customer_id"), F.col("txn_date"),
                F.col("gross_amount").alias("expected_amount"), F.col("payment_method")]
-    return _select_where(ledger, columns, F.coalesce(keep, F.lit(False)), fenced)
+    return _select_where(ledger, columns, keep, fenced)
 
 
 def received_deposits(bank: DataFrame, fenced: bool = False) -> DataFrame:
@@ -159,4 +159,4 @@ def received_deposits(bank: DataFrame, fenced: bool = False) -> DataFrame:
                F.col("sender_account"), F.col("receiver_account"),
                F.col("amount").alias("received_amount"), F.col("transaction_type"),
                F.col("is_fraud")]
-    return _select_where(bank, columns, F.coalesce(keep, F.lit(False)), fenced)
+    return _select_where(bank, columns, keep, fenced)

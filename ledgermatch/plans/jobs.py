@@ -141,10 +141,12 @@ def run_reconciliation(spark: SparkSession, ledger_raw: DataFrame, bank_raw: Dat
     src_bank = t.get("raw.fraud", bank_raw)
 
     staged = [("stg", "dirty_clean", lambda: staging.stage_ledger(src_ledger))] if needs_ledger else []
-    staged.append(("stg", "fraud_clean", lambda: staging.stage_bank(src_bank)))
+    if any(s != "raw" for s in stages):
+        staged.append(("stg", "fraud_clean", lambda: staging.stage_bank(src_bank)))
     _run_all(run, t, staged, parallel)
     _views(t)
-    done("staging")
+    if staged:
+        done("staging")
 
     def matching_stage() -> None:
         expected, received = t["mart.internal_expected"], t["mart.bank_received"]

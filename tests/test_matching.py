@@ -56,10 +56,10 @@ def test_hot_cells_are_split_without_changing_pairs(spark):
              for i in range(90)] + _random_side(rng, 20, "X")
     e, b = _frames(spark, left, right)
     split = ReconConfig(hot_cell_rows=10)
-    got = sorted((x.internal_txn_id, x.bank_txn_id)
-                 for x in matching.match_candidates(e, b, split).collect())
+    joined = matching.match_candidates(e, b, split, split_hot_cells=True)
+    got = sorted((x.internal_txn_id, x.bank_txn_id) for x in joined.collect())
     assert got == _brute(left, right, 3, 1.0, 0.01)
-    plan = matching.match_candidates(e, b, split)._jdf.queryExecution().executedPlan().toString()
+    plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "salt" in plan
 
 
