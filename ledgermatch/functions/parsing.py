@@ -37,9 +37,30 @@ def finite_or_null(c: Column) -> Column:
     return F.when(F.abs(c) < F.lit(_INF), c)
 
 
+def number_from_text(text: Column) -> Column:
+    """Read already-trimmed text of the number shape as a double, else NULL.
+
+    Infinite results (an exponent beyond the double range) still need
+    finite_or_null; staging applies it in a later projection so that each
+    field is read once.
+    """
+    return F.when(text.rlike(NUMBER_SHAPE), text).try_cast("double")
+
+
+def money_text(c: Column | str) -> Column:
+    """Money text reduced to digits, '.', '-' and backslash; empty becomes NULL."""
+    return F.nullif(F.regexp_replace(_col(c), MONEY_DROP, ""), F.lit(""))
+
+
+def timestamp_from_text(text: Column) -> Column:
+    """Read already-trimmed text of DATETIME_SHAPE as a zoneless timestamp."""
+    core = F.regexp_replace(F.translate(text, "/T", "- "), _OFFSET_AFTER_TIME, "$1")
+    return F.when(text.rlike(DATETIME_SHAPE), core).try_cast("timestamp_ntz")
+
+
 def _read_number(text: Column) -> Column:
     """Read already-cleaned text as a finite double, else NULL."""
-    return finite_or_null(F.when(text.rlike(NUMBER_SHAPE), text.try_cast("double")))
+    return finite_or_null(number_from_text(text))
 
 
 def parse_number(c: Column | str) -> Column:
@@ -53,15 +74,12 @@ def parse_money(c: Column | str) -> Column:
 
     '$1,000.00' is 1000, '(20.00)' is 20, '-$5' is -5, '1.234,56' is 1.23456.
     """
-    kept = F.regexp_replace(_col(c), MONEY_DROP, "")
-    return _read_number(F.nullif(kept, F.lit("")))
+    return _read_number(money_text(c))
 
 
 def parse_timestamp(c: Column | str) -> Column:
     """Zoneless timestamp from the shapes in DATETIME_SHAPE; a date alone is midnight."""
-    text = clean_text(c)
-    core = F.regexp_replace(F.translate(text, "/T", "- "), _OFFSET_AFTER_TIME, "$1")
-    return F.when(text.rlike(DATETIME_SHAPE), core.try_cast("timestamp_ntz"))
+    return timestamp_from_text(clean_text(c))
 
 
 def parse_date(c: Column | str) -> Column:
@@ -72,7 +90,11 @@ def parse_date(c: Column | str) -> Column:
 
 def parse_bool_flag(c: Column | str) -> Column:
     """1 for 'true', 0 for 'false' (trimmed, any case); everything else NULL."""
-    text = F.lower(clean_text(c))
+    return bool_from_text(F.lower(clean_text(c)))
+
+
+def bool_from_text(text: Column) -> Column:
+    """1 for 'true', 0 for 'false' in already-trimmed, lower-cased text."""
     return (F.when(text == "true", F.lit(1))
             .when(text == "false", F.lit(0))
             .otherwise(F.lit(None)).cast("int"))

@@ -18,13 +18,14 @@ from ledgermatch.functions import (
     clean_text,
     finite_or_null,
     flag,
-    parse_bool_flag,
-    parse_date,
-    parse_money,
-    parse_number,
-    parse_timestamp,
     round_cents,
 )
+from ledgermatch.functions.parsing import (
+    bool_from_text,
+    money_text,
+    number_from_text,
+    timestamp_from_text,
+)
 from ledgermatch.functions.categorize import PAYMENT_METHOD_DEFAULT, STATUS_DEFAULT, categorize
 from ledgermatch.sources.feeds import BANK_COLUMNS, LEDGER_COLUMNS, require_columns
 
@@ -66,52 +67,85 @@ _BANK_SCORES = (
 )
 
 
+# Staging runs as a few stacked projections: trim every field once, read the
+# trimmed text once, then check the results. Each value is computed once and
+# referenced by name above it, so no parse runs twice for the same field.
+
 def stage_ledger(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed ledger: one row per raw row with the 14 staged columns.
 
     `keep` names raw columns (such as file_id, line_no) to carry in front.
     """
     require_columns(raw, LEDGER_COLUMNS, "ledger feed")
-    typed = raw.select(
-        *[F.col(c) for c in keep],
+    carried = [F.col(c) for c in keep]
+    trimmed = raw.select(
+        *carried,
         clean_text("Transaction_ID").alias("txn_id"),
         clean_text("Customer_ID").alias("customer_id"),
-        parse_date("Transaction_Date").alias("txn_date"),
+        clean_text("Transaction_Date").alias("_date"),
         clean_text("Product_Name").alias("product_name"),
-        parse_number("Quantity").alias("quantity"),
-        parse_money("Price").alias("price"),
+        clean_text("Quantity").alias("_quantity"),
+        money_text("Price").alias("_price"),
         categorize("Payment_Method", PAYMENT_METHOD_RULES, PAYMENT_METHOD_DEFAULT)
         .alias("payment_method"),
         categorize("Transaction_Status", STATUS_RULES, STATUS_DEFAULT)
         .alias("transaction_status"),
     )
-    product = finite_or_null(F.col("quantity") * F.col("price"))
-    return typed.select(
+    read = trimmed.select(
+        *[F.col(c) for c in keep], "txn_id", "customer_id",
+        timestamp_from_text(F.col("_date")).cast("date").alias("txn_date"),
+        "product_name",
+        number_from_text(F.col("_quantity")).alias("_q"),
+        number_from_text(F.col("_price")).alias("_p"),
+        "payment_method", "transaction_status")
+    checked = read.select(
+        *[F.col(c) for c in keep], "txn_id", "customer_id", "txn_date", "product_name",
+        finite_or_null(F.col("_q")).alias("quantity"), finite_or_null(F.col("_p")).alias("price"),
+        "payment_method", "transaction_status")
+    with_product = checked.withColumn(
+        "_product", finite_or_null(F.col("quantity") * F.col("price")))
+    return with_product.select(
         *[F.col(c) for c in keep],
         "txn_id", "customer_id", "txn_date", "product_name", "quantity", "price",
-        round_cents(product).alias("gross_amount"),
+        round_cents(F.col("_product")).alias("gross_amount"),
         "payment_method", "transaction_status",
         flag(F.col("txn_id").isNull()).alias("flag_missing_txn_id"),
         flag(F.col("txn_date").isNull()).alias("flag_bad_date"),
         flag(F.col("quantity").isNull() | (F.col("quantity") <= 0)).alias("flag_bad_quantity"),
         flag(F.col("price").isNull() | (F.col("price") <= 0)).alias("flag_bad_price"),
-        flag(product.isNull()).alias("flag_bad_amount"),
+        flag(F.col("_product").isNull()).alias("flag_bad_amount"),
     )
 
 
 def stage_bank(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed bank feed: one row per raw row with the 21 staged columns."""
     require_columns(raw, BANK_COLUMNS, "bank feed")
-    typed = raw.select(
-        *[F.col(c) for c in keep],
+    carried = [F.col(c) for c in keep]
+    trimmed = raw.select(
+        *carried,
         clean_text("transaction_id").alias("txn_id"),
-        parse_timestamp("timestamp").alias("txn_ts"),
-        *[clean_text(c).alias(c) for c in _BANK_TEXT[:2]],
-        parse_money("amount").alias("amount"),
-        *[clean_text(c).alias(c) for c in _BANK_TEXT[2:]],
-        parse_bool_flag("is_fraud").alias("is_fraud"),
+        clean_text("timestamp").alias("_ts"),
+        *[clean_text(c).alias(c) for c in _BANK_TEXT],
+        money_text("amount").alias("_amount"),
+        F.lower(clean_text("is_fraud")).alias("_fraud"),
         clean_text("fraud_type").alias("fraud_type"),
-        *[parse_number(c).alias(c) for c in _BANK_SCORES],
+        *[clean_text(c).alias(f"_{c}") for c in _BANK_SCORES],
+    )
+    read = trimmed.select(
+        *[F.col(c) for c in keep], "txn_id",
+        timestamp_from_text(F.col("_ts")).alias("txn_ts"),
+        *_BANK_TEXT[:2],
+        number_from_text(F.col("_amount")).alias("_amount"),
+        *_BANK_TEXT[2:],
+        bool_from_text(F.col("_fraud")).alias("is_fraud"),
+        "fraud_type",
+        *[number_from_text(F.col(f"_{c}")).alias(f"_{c}") for c in _BANK_SCORES],
+    )
+    typed = read.select(
+        *[F.col(c) for c in keep], "txn_id", "txn_ts", *_BANK_TEXT[:2],
+        finite_or_null(F.col("_amount")).alias("amount"),
+        *_BANK_TEXT[2:], "is_fraud", "fraud_type",
+        *[finite_or_null(F.col(f"_{c}")).alias(c) for c in _BANK_SCORES],
     )
     return typed.select(
         "*",
