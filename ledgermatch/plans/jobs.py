@@ -153,16 +153,18 @@ def run_reconciliation(spark: SparkSession, ledger_raw: DataFrame, bank_raw: Dat
         cand = run.save(matching.match_candidates(expected, received, cfg, split_hot_cells=True),
                         "mart", "recon_match_candidates")
         best = run.save(matching.best_matches(cand), "mart", "recon_txn_matches")
-        un_l = run.save(matching.unmatched_expected(expected, best),
-                        "mart", "recon_unmatched_internal")
-        un_b = run.save(matching.unmatched_received(received, best),
-                        "mart", "recon_unmatched_bank")
-        kpis = run.save(queue.reconciliation_kpis(expected, received, best, un_l, un_b)
-                        .coalesce(1), "mart", "recon_kpis")
-        q = run.save(queue.exception_queue(un_l, un_b), "mart", "exception_queue")
-        t.update({"mart.recon_match_candidates": cand, "mart.recon_txn_matches": best,
-                  "mart.recon_unmatched_internal": un_l, "mart.recon_unmatched_bank": un_b,
-                  "mart.recon_kpis": kpis, "mart.exception_queue": q})
+        t.update({"mart.recon_match_candidates": cand, "mart.recon_txn_matches": best})
+        _run_all(run, t, [
+            ("mart", "recon_unmatched_internal",
+             lambda: matching.unmatched_expected(expected, best)),
+            ("mart", "recon_unmatched_bank", lambda: matching.unmatched_received(received, best)),
+        ], parallel)
+        un_l, un_b = t["mart.recon_unmatched_internal"], t["mart.recon_unmatched_bank"]
+        _run_all(run, t, [
+            ("mart", "recon_kpis", lambda: queue.reconciliation_kpis(
+                expected, received, best, un_l, un_b).coalesce(1)),
+            ("mart", "exception_queue", lambda: queue.exception_queue(un_l, un_b)),
+        ], parallel)
 
     def periods_stage() -> None:
         ledger, bank = t["stg.dirty_clean"], t["stg.fraud_clean"]

@@ -157,7 +157,8 @@ def _matching_run(spark: SparkSession, data_dir: str, name: str) -> jobs.JobResu
 
 def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best bank candidate per ledger id (written as the match table)."""
-    return _matching_run(spark, data_dir, "best_matches").tables["mart.recon_txn_matches"]
+    return _save_one(spark, "best_matches", best_matches_frame(spark, data_dir), "mart",
+                     "recon_txn_matches", data_dir, ())
 
 
 def best_matches_frame(spark: SparkSession, data_dir: str) -> DataFrame:

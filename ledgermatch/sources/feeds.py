@@ -66,9 +66,13 @@ def spread(df: DataFrame) -> DataFrame:
     no shuffle at scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    if all(c in df.columns for c in LOAD_COLUMNS[:2]):
+        # Hashing the line key spreads evenly and, unlike round-robin, needs
+        # no sort to stay deterministic when a task is retried.
+        return df.repartition(cores, *LOAD_COLUMNS[:2])
+    return df.repartition(cores)
 
 
 def read_ledger(spark: SparkSession, directory: str) -> DataFrame:
