@@ -95,7 +95,8 @@ def _hot_cells(bank_cells: DataFrame, cfg: ReconConfig) -> DataFrame:
 
 def match_candidates(expected: DataFrame, received: DataFrame,
                      cfg: ReconConfig = ReconConfig(), split_hot_cells: bool = False,
-                     carry_left: tuple[str, ...] = (), carry_right: tuple[str, ...] = ()) -> DataFrame:
+                     carry_left: tuple[str, ...] = (), carry_right: tuple[str, ...] = (),
+                     join_condition: Column | None = None) -> DataFrame:
     """Every (payment, deposit) pair within the day window and amount tolerance.
 
     `expected` has txn_id, customer_id, txn_date, expected_amount; `received` has
@@ -107,7 +108,8 @@ def match_candidates(expected: DataFrame, received: DataFrame,
     finds crowded cells and spreads them over several tasks (see module doc);
     use it when `received` is a stored table, so the pass reads two columns.
     Without it, a crowded cell is left to adaptive execution, which splits
-    oversized join partitions at run time.
+    oversized join partitions at run time. `join_condition`, over carried
+    columns, is added to the join itself (streams use it to bound their state).
     """
     days, abs_tol, rel_tol = cfg.match_days, cfg.abs_tol, cfg.rel_tol
     width = 2 * days + 1
@@ -150,7 +152,16 @@ def match_candidates(expected: DataFrame, received: DataFrame,
                 .drop("salts"))
         keys = keys + ["salt"]
 
-    pairs = left.join(right, keys, "inner").where(
+    if join_condition is None:
+        joined = left.join(right, keys, "inner")
+    else:
+        right = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c)
+                               for c in right.columns])
+        on = join_condition
+        for k in keys:
+            on = on & (F.col(k) == F.col(f"_r_{k}"))
+        joined = left.join(right, on, "inner")
+    pairs = joined.where(
         within_days(F.col("internal_date"), F.col("bank_date"), days)
         & within_amount(F.col("expected_amount"), F.col("received_amount"), abs_tol, rel_tol))
     diff = F.col("received_amount") - F.col("expected_amount")

@@ -171,26 +171,30 @@ def _select_where(df: DataFrame, columns: list, keep: Column, fenced: bool) -> D
     return packed.where(F.col("_keep")).drop("_keep")
 
 
-def expected_payments(ledger: DataFrame, fenced: bool = False) -> DataFrame:
+def expected_payments(ledger: DataFrame, fenced: bool = False,
+                      carry: tuple[str, ...] = ()) -> DataFrame:
     """Ledger payments that should reach the bank: Completed, dated, positive.
 
-    NULL ids and repeated rows stay in.
+    NULL ids and repeated rows stay in. `carry` names extra columns to keep.
     """
     keep = ((F.col("transaction_status") == "Completed") & F.col("txn_date").isNotNull()
             & F.col("gross_amount").isNotNull() & (F.col("gross_amount") > 0))
     columns = [F.col("txn_id"), F.col("customer_id"), F.col("txn_date"),
-               F.col("gross_amount").alias("expected_amount"), F.col("payment_method")]
+               F.col("gross_amount").alias("expected_amount"), F.col("payment_method"),
+               *[F.col(c) for c in carry]]
     return _select_where(ledger, columns, keep, fenced)
 
 
-def received_deposits(bank: DataFrame, fenced: bool = False) -> DataFrame:
+def received_deposits(bank: DataFrame, fenced: bool = False,
+                      carry: tuple[str, ...] = ()) -> DataFrame:
     """Bank rows that count as received: dated with a positive amount, by bank date.
 
-    Transaction type and fraud label do not filter.
+    Transaction type and fraud label do not filter. `carry` names extra columns
+    to keep.
     """
     keep = F.col("txn_ts").isNotNull() & F.col("amount").isNotNull() & (F.col("amount") > 0)
     columns = [F.col("txn_id"), F.col("txn_ts").cast("date").alias("bank_date"),
                F.col("sender_account"), F.col("receiver_account"),
                F.col("amount").alias("received_amount"), F.col("transaction_type"),
-               F.col("is_fraud")]
+               F.col("is_fraud"), *[F.col(c) for c in carry]]
     return _select_where(bank, columns, keep, fenced)
