@@ -64,8 +64,13 @@ def monthly_match_rate(expected: DataFrame, matches: DataFrame) -> DataFrame:
     won = (matches.where(F.col("internal_txn_id").isNotNull())
            .select(F.col("internal_txn_id").alias("_won")).distinct()
            .withColumn("_matched", F.lit(True)))
-    marked = (expected.join(won, expected["txn_id"] == won["_won"], "left")
-              .withColumn("_matched", F.coalesce("_matched", F.lit(False))))
+    keyed = expected.where(F.col("txn_id").isNotNull())
+    # Rows with a NULL id are never matched and skip the join (see
+    # matching._without_winners).
+    marked = (keyed.join(won, keyed["txn_id"] == won["_won"], "left")
+              .withColumn("_matched", F.coalesce("_matched", F.lit(False))).drop("_won")
+              .unionByName(expected.where(F.col("txn_id").isNull())
+                           .withColumn("_matched", F.lit(False))))
     return (marked.groupBy(periods.month_of(F.col("txn_date")).alias("month"))
             .agg(F.count(F.lit(1)).alias("expected_rows"),
                  count_if_true(F.col("_matched")).alias("matched_rows"),

@@ -186,13 +186,24 @@ def best_matches(candidates: DataFrame, key: str = "internal_txn_id",
             .withColumn("rn", F.col("rn").cast("bigint")))
 
 
+def _without_winners(rows: DataFrame, matches: DataFrame, won_col: str) -> DataFrame:
+    """Rows whose txn_id is not among the non-NULL `won_col` values of `matches`.
+
+    Rows with a NULL id can never equal a winner, so they bypass the join
+    instead of all hashing to one shuffle partition.
+    """
+    won = (matches.select(F.col(won_col).alias("_won")).where(F.col("_won").isNotNull())
+           .distinct())
+    keyed = rows.where(F.col("txn_id").isNotNull())
+    open_items = keyed.join(won, keyed["txn_id"] == won["_won"], "left_anti")
+    return open_items.unionByName(rows.where(F.col("txn_id").isNull()))
+
+
 def unmatched_expected(expected: DataFrame, matches: DataFrame) -> DataFrame:
     """Expected payments whose txn_id won no match; NULL ids always stay."""
-    won = matches.select(F.col("internal_txn_id").alias("_won")).where(F.col("_won").isNotNull())
-    return expected.join(won.distinct(), expected["txn_id"] == won["_won"], "left_anti")
+    return _without_winners(expected, matches, "internal_txn_id")
 
 
 def unmatched_received(received: DataFrame, matches: DataFrame) -> DataFrame:
     """Received deposits whose txn_id won no match; losing candidates stay."""
-    won = matches.select(F.col("bank_txn_id").alias("_won")).where(F.col("_won").isNotNull())
-    return received.join(won.distinct(), received["txn_id"] == won["_won"], "left_anti")
+    return _without_winners(received, matches, "bank_txn_id")

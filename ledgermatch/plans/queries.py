@@ -72,7 +72,7 @@ def _paths(data_dir: str, *names: str) -> list[str]:
 
 
 def _save_one(spark: SparkSession, name: str, df: DataFrame, layer: str, table: str,
-              data_dir: str, inputs: tuple[str, ...]) -> DataFrame:
+              data_dir: str) -> DataFrame:
     """Store one relation as its own published run and return the stored table."""
     store = _store(spark, name, data_dir)
     run = store.begin("", resume=False)
@@ -95,27 +95,27 @@ def ingest_raw_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the staged ledger: every raw row typed and flagged."""
     return _save_one(spark, "staged_ledger", staged_ledger_frame(spark, data_dir),
-                     "stg", "dirty_clean", data_dir, (feeds.LEDGER_TABLE,))
+                     "stg", "dirty_clean", data_dir)
 
 
 def staged_bank_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the staged bank feed: every raw row typed and flagged."""
     return _save_one(spark, "staged_bank_feed", staged_bank_frame(spark, data_dir),
-                     "stg", "fraud_clean", data_dir, (feeds.BANK_TABLE,))
+                     "stg", "fraud_clean", data_dir)
 
 
 def ledger_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of staged ledger defect counts."""
     return _save_one(spark, "ledger_quality_summary",
                      quality.ledger_quality(staged_ledger_frame(spark, data_dir)),
-                     "mart", "dirty_quality_summary", data_dir, (feeds.LEDGER_TABLE,))
+                     "mart", "dirty_quality_summary", data_dir)
 
 
 def bank_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of staged bank feed defect counts."""
     return _save_one(spark, "bank_quality_summary",
                      quality.bank_quality(staged_bank_frame(spark, data_dir)),
-                     "mart", "fraud_quality_summary", data_dir, (feeds.BANK_TABLE,))
+                     "mart", "fraud_quality_summary", data_dir)
 
 
 def describe_raw_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +158,7 @@ def _matching_run(spark: SparkSession, data_dir: str, name: str) -> jobs.JobResu
 def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best bank candidate per ledger id (written as the match table)."""
     return _save_one(spark, "best_matches", best_matches_frame(spark, data_dir), "mart",
-                     "recon_txn_matches", data_dir, ())
+                     "recon_txn_matches", data_dir)
 
 
 def best_matches_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,7 +204,7 @@ def monthly_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     monthly = periods.monthly_reconciliation(ledger_by_month(spark, data_dir),
                                              bank_by_month(spark, data_dir))
     stored = _save_one(spark, "monthly_reconciliation", monthly.coalesce(1), "mart",
-                       "recon_monthly", data_dir, (feeds.LEDGER_TABLE, feeds.BANK_TABLE))
+                       "recon_monthly", data_dir)
     return stored.orderBy(F.col("month").asc_nulls_last())
 
 
@@ -214,8 +214,7 @@ def monthly_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
                                              bank_by_month(spark, data_dir))
     return _save_one(spark, "monthly_exceptions",
                      periods.monthly_exceptions(monthly, DEFAULTS.monthly_tol).coalesce(1),
-                     "mart", "recon_exceptions", data_dir,
-                     (feeds.LEDGER_TABLE, feeds.BANK_TABLE))
+                     "mart", "recon_exceptions", data_dir)
 
 
 # ---------------------------------------------------------------- risk
@@ -227,7 +226,7 @@ def fraud_rule_flags_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five fraud rules and a risk tier for every staged bank row (written)."""
     return _save_one(spark, "fraud_rule_flags", fraud_rule_flags_frame(spark, data_dir),
-                     "mart", "fraud_rule_flags", data_dir, (feeds.BANK_TABLE,))
+                     "mart", "fraud_rule_flags", data_dir)
 
 
 def risk_flag_sample_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -450,7 +449,7 @@ def feed_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _save_one(spark, "feed_file_validation",
                      feedfiles.feed_file_validation(_files(spark, data_dir),
                                                     _ledger(spark, data_dir), _bank(spark, data_dir)),
-                     "mart", "feed_file_validation", data_dir, ())
+                     "mart", "feed_file_validation", data_dir)
 
 
 def late_arrivals_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -521,8 +520,7 @@ def one_to_one_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Greedy best-first matching in which no row is used twice (written)."""
     pairs = onetoone.one_to_one_matches(expected_payments(spark, data_dir),
                                         received_deposits(spark, data_dir))
-    return _save_one(spark, "one_to_one_matching", pairs, "mart", "recon_one_to_one",
-                     data_dir, ())
+    return _save_one(spark, "one_to_one_matching", pairs, "mart", "recon_one_to_one", data_dir)
 
 
 # ---------------------------------------------------------------- fraud model
@@ -558,7 +556,7 @@ def fraud_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = PipelineModel.load(manifest["outputs"]["model.fraud"])
     return _save_one(spark, "fraud_model_scores",
                      model.score_lines(fitted, _model_lines(spark, data_dir)),
-                     "mart", "fraud_scores", data_dir, ())
+                     "mart", "fraud_scores", data_dir)
 
 
 # ---------------------------------------------------------------- incremental and streaming

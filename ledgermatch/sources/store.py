@@ -161,9 +161,7 @@ class OutputStore:
                     reusable = {k: f"{self.root}/runs/{run_id}/{v}" for k, v in reusable.items()}
                 break
         stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        run = Run(self, f"{stamp}-{uuid.uuid4().hex[:8]}", reusable)
-        self._fingerprint = fingerprint
-        return run
+        return Run(self, f"{stamp}-{uuid.uuid4().hex[:8]}", reusable)
 
     def record_plan(self, run: Run, planned: dict[str, str], fingerprint: str) -> None:
         """Note what the run will write, so a later restart can find its stages."""
