@@ -66,7 +66,12 @@ def spread(df: DataFrame) -> DataFrame:
     no shuffle at scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Without access to the physical scan, leave the layout to Spark.
+        return df
+    if partitions >= cores:
         return df
     if all(c in df.columns for c in LOAD_COLUMNS[:2]):
         # Hashing the line key spreads evenly and, unlike round-robin, needs
