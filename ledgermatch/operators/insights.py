@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgermatch.config import ReconConfig
 from ledgermatch.functions import count_if_true, exact_sum
 from ledgermatch.functions.aggregates import fixed_point, oversized
-from ledgermatch.operators import matching, periods, risk, staging
+from ledgermatch.operators import matching, periods, risk
 
 
 # ------------------------------------------------------------------ matches
