@@ -12,9 +12,10 @@ def shared_device_clusters(bank: DataFrame, checkpoint_every: int = 3,
 
     Label propagation on the sender-device graph: every sender starts with its
     own name as label; each round a device takes the smallest label of its
-    senders and each sender the smallest label of its devices. Labels only
-    shrink, and when a round changes nothing each cluster carries its smallest
-    sender. Each round is two grouped aggregates (pre-aggregated per task, so a
+    senders, each sender the smallest label of its devices, and then the label
+    of its label (a shortcut that makes long chains converge in few rounds).
+    Labels are always senders of the same cluster and only shrink; when a round
+    changes nothing each cluster carries its smallest sender. Each round is two grouped aggregates (pre-aggregated per task, so a
     device shared by very many senders is not a hot task) and the loop state is
     checkpointed to the shared checkpoint folder every few rounds.
     """
@@ -30,9 +31,17 @@ def shared_device_clusters(bank: DataFrame, checkpoint_every: int = 3,
                         .agg(F.min("label").alias("dlabel")))
         proposed = (edges.join(device_label, "d").groupBy("s")
                     .agg(F.min("dlabel").alias("new_label")))
-        updated = (labels.join(proposed, "s", "left")
-                   .select("s", F.least("label", F.coalesce("new_label", "label")).alias("label"),
-                           (F.coalesce("new_label", "label") < F.col("label")).alias("_changed")))
+        hooked = (labels.join(proposed, "s", "left")
+                  .select("s", F.col("label").alias("_old"),
+                          F.least("label", F.coalesce("new_label", "label")).alias("label")))
+        # Shortcut: a sender also takes the label of its label, which halves
+        # the distance labels still have to travel.
+        jump = hooked.select(F.col("s").alias("_via"), F.col("label").alias("_jump"))
+        updated = (hooked.join(jump, hooked["label"] == jump["_via"], "left")
+                   .select("s", F.least("label", F.coalesce("_jump", "label")).alias("label"),
+                           "_old")
+                   .withColumn("_changed", F.col("label") < F.col("_old"))
+                   .drop("_old"))
         updated = updated.checkpoint() if rounds % checkpoint_every == 0 else updated.cache()
         changed = updated.where(F.col("_changed")).limit(1).count()
         if previous is not None:

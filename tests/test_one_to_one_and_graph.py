@@ -70,3 +70,18 @@ def test_device_clusters_equal_union_find(spark):
     got = {r.sender_account: (r.cluster_id, r.cluster_size, r.devices)
            for r in graph.shared_device_clusters(bank).collect()}
     assert got == want
+
+
+def test_device_chain_forms_one_cluster(spark):
+    # Made-up accounts: each sender shares a device with the next one, a long chain.
+    rows = []
+    for i in range(40):
+        rows.append((f"S{i:03d}", f"D{i:03d}"))
+        rows.append((f"S{i + 1:03d}", f"D{i:03d}"))
+    rows.append(("LONE", "DX"))
+    bank = spark.createDataFrame(rows, "sender_account string, device_hash string")
+    got = {r.sender_account: (r.cluster_id, r.cluster_size, r.devices)
+           for r in graph.shared_device_clusters(bank).collect()}
+    assert got["S040"] == ("S000", 41, 40)
+    assert got["LONE"] == ("LONE", 1, 1)
+    assert len({v for k, v in got.items() if k != "LONE"}) == 1
