@@ -203,6 +203,34 @@ def receiver_daily_totals(received: DataFrame) -> DataFrame:
                  count_if_true(F.col("is_fraud") == 1).alias("fraud_labelled")))
 
 
+def collection_account_concentration(received: DataFrame) -> DataFrame:
+    """Per month and receiving account: deposits, dollars, and their shares of
+    the month's deposits and dollars (to watch the main collection account).
+
+    Month totals are a small grouped aggregate joined back on the month, so no
+    window has to hold a whole month of accounts in one task.
+    """
+    month = periods.month_of(F.col("bank_date")).alias("month")
+    per_account = (received.groupBy(month, "receiver_account")
+                   .agg(F.count(F.lit(1)).alias("deposits"),
+                        exact_sum("received_amount").alias("amount_total")))
+    per_month = (received.groupBy(periods.month_of(F.col("bank_date")).alias("month"))
+                 .agg(F.count(F.lit(1)).alias("_month_deposits"),
+                      exact_sum("received_amount").alias("_month_amount")))
+    return (per_account.join(per_month, "month")
+            .select("month", "receiver_account", "deposits", "amount_total",
+                    (F.col("deposits") / F.col("_month_deposits")).alias("deposit_share"),
+                    F.try_divide(F.col("amount_total"), F.nullif(F.col("_month_amount"), F.lit(0.0)))
+                    .alias("amount_share")))
+
+
+def unmatched_trend_by_week(queue: DataFrame) -> DataFrame:
+    """Open exceptions per week (starting Monday) of their event date and type."""
+    week = F.date_trunc("week", F.col("event_date")).cast("date").alias("week")
+    return (queue.groupBy(week, "exception_type")
+            .agg(F.count(F.lit(1)).alias("items"), exact_sum("amount").alias("amount_total")))
+
+
 def amount_anomaly_scores(received: DataFrame) -> DataFrame:
     """z-score of each deposit against its sender's mean and sample deviation.
 

@@ -396,6 +396,16 @@ def high_risk_unmatched_deposits(spark: SparkSession, data_dir: str) -> DataFram
                                                  best_matches_frame(spark, data_dir))
 
 
+def collection_account_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each receiving account's share of the month's deposits and dollars."""
+    return insights.collection_account_concentration(received_deposits(spark, data_dir))
+
+
+def unmatched_trend_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open exceptions per week and type, for the audit backlog chart."""
+    return insights.unmatched_trend_by_week(_queue_frame(spark, data_dir))
+
+
 def amount_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """z-score of each deposit against its sender's usual amount."""
     return insights.amount_anomaly_scores(received_deposits(spark, data_dir))

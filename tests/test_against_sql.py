@@ -29,6 +29,8 @@ CASES = [
     (Q.fraud_rate_by_segment, S.FRAUD_RATE_BY_SEGMENT_SQL),
     (Q.high_risk_unmatched_deposits, S.HIGH_RISK_UNMATCHED_SQL),
     (Q.amount_anomaly_scores, S.AMOUNT_ANOMALY_SQL),
+    (Q.collection_account_concentration, S.COLLECTION_ACCOUNT_CONCENTRATION_SQL),
+    (Q.unmatched_trend_by_week, S.UNMATCHED_TREND_BY_WEEK_SQL),
     (Q.possible_double_postings, S.POSSIBLE_DOUBLE_POSTINGS_SQL),
     (Q.sender_rolling_activity, S.SENDER_ROLLING_ACTIVITY_SQL),
     (Q.duplicate_transaction_ids, S.DUPLICATE_TRANSACTION_IDS_SQL),
