@@ -59,9 +59,24 @@ def output_root(spark: SparkSession) -> str:
     its managed tables.
     """
     root = spark.conf.get(OUTPUT_ROOT_CONF, None)
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/ledgermatch"
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/ledgermatch"
+    if _can_create(spark, root):
+        return root
+    # A warehouse folder this job cannot write to: fall back to the shared
+    # checkpoint folder, which the cluster keeps writable for jobs.
+    return f"{checkpoint_root(spark)}/ledgermatch-output"
+
+
+def _can_create(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    try:
+        fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(jpath) or fs.mkdirs(jpath))
+    except Exception:
+        return False
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
