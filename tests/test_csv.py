@@ -38,3 +38,14 @@ def test_export_round_trip(spark, scratch_dir):
     csvio.export_csv(df, path, single_file=True)
     back = csvio.read_export_csv(spark, path, df.schema)
     assert same_multiset(back, df)
+
+
+def test_missing_required_column_fails(spark, scratch_dir):
+    import pytest
+
+    from ledgermatch.sources.feeds import LEDGER_COLUMNS, MissingColumnsError
+    path = f"{scratch_dir}/short.csv"
+    with open(path, "w") as f:
+        f.write("Transaction_ID,Transaction_Date\nT1,2024-01-10\n")
+    with pytest.raises(MissingColumnsError):
+        csvio.read_feed_csv(spark, path, LEDGER_COLUMNS)
