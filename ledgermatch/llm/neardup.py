@@ -8,7 +8,7 @@ name the pairs to look at; every link is then confirmed on the full sets.
 
 Documents with equal sets form one class from the start. Within a band's bucket the classes
 are compared with one leader; only classes which that leaves in different components are
-compared with each other. So a bucket of n near copies costs n comparisons, not n * n.
+compared further, and in large groups block by block, so that no pairs become rows.
 """
 
 from __future__ import annotations
@@ -20,11 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermatch.llm import shared, text
+from ledgermatch.llm import shared, text, vectors
+from ledgermatch.llm.tokens import gather
 
 SIMILARITY_PERCENT = 75
 BANDS = 32
 PERMUTATIONS_PER_BAND = 2
+SMALL_BUCKET = 16
+BLOCK_SETS = 500
 
 
 def _signer(bands: int):
@@ -118,7 +121,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT, bands: i
              .groupBy("node").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
              .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct().checkpoint())
     links = confirm_links(docs, tried, percent).checkpoint()
-    links = links.unionByName(confirm_links(docs, _open_pairs(shared_buckets, links, tried), percent)).checkpoint()
+    links = links.unionByName(_open_links(docs, shared_buckets, links, tried, percent)).checkpoint()
 
     joined = shared.components(links)
     group = (classes.select(*same, "class_id").join(joined.withColumnRenamed("node", "class_id"), "class_id", "left")
@@ -128,16 +131,72 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT, bands: i
             .select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")))
 
 
-def _open_pairs(buckets: DataFrame, links: DataFrame, tried: DataFrame) -> DataFrame:
-    """Pairs that share a bucket but are neither linked through others nor compared yet.
+def _open_links(docs: DataFrame, buckets: DataFrame, links: DataFrame, tried: DataFrame, percent: int) -> DataFrame:
+    """Links between classes that share a bucket but are in different components so far.
 
-    Buckets whose members all lie in one component, nearly all of them, give none.
+    Nearly all buckets lie in one component and need nothing. In small buckets the pairs are
+    compared one by one; large ones are joined into groups, which are compared in blocks.
     """
     joined = shared.components(links)
     placed = (buckets.select("band", "node").join(joined, "node", "left")
               .select("band", "node", F.coalesce("component", "node").alias("component")).checkpoint())
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    placed = placed.join(mixed, "band")
-    other = placed.select("band", F.col("node").alias("b"), F.col("component").alias("other"))
-    return (placed.withColumnRenamed("node", "a").join(other, "band").where("a < b and component <> other")
-            .select("a", "b").distinct().join(tried, ["a", "b"], "left_anti").checkpoint())
+    mixed = (placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("node").alias("first"), F.count("*").alias("size"))
+             .where("low < high").select("band", "first", "size"))
+    placed = placed.join(mixed, "band").checkpoint()
+    small = placed.where(F.col("size") <= SMALL_BUCKET)
+    other = small.select("band", F.col("node").alias("b"), F.col("component").alias("other"))
+    pairs = (small.withColumnRenamed("node", "a").join(other, "band").where("a < b and component <> other")
+             .select("a", "b").distinct().join(tried, ["a", "b"], "left_anti").checkpoint())
+    large = placed.where(F.col("size") > SMALL_BUCKET)
+    groups = shared.components(large.select(F.col("node").alias("a"), F.col("first").alias("b"))).withColumnRenamed("component", "group")
+    members = groups.join(large.select("node", "component").distinct(), "node").checkpoint()
+    return confirm_links(docs, pairs, percent).unionByName(_block_links(docs, members, percent))
+
+
+def _pack_block(table: pa.Table) -> pa.Table:
+    sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["shingles"]]
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    values = np.concatenate(sets)
+    order = np.argsort(values, kind="stable")
+    data = vectors.packed({"node": table["node"].to_numpy(), "component": table["component"].to_numpy(), "owner": owner[order], "value": values[order]})
+    return pa.table({"group": table["group"][:1], "block": table["block"][:1], "data": pa.array([data], pa.binary())})
+
+
+def _linked(percent: int):
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for mine, theirs in zip(batch["mine"], batch["theirs"]):
+                x, y = vectors.unpacked(mine.as_py()), vectors.unpacked(theirs.as_py())
+                low, high = np.searchsorted(y["value"], x["value"]), np.searchsorted(y["value"], x["value"], "right")
+                sizes, other_sizes = np.bincount(x["owner"], minlength=len(x["node"])), np.bincount(y["owner"], minlength=len(y["node"]))
+                order = np.argsort(x["owner"], kind="stable")
+                ends = np.cumsum(sizes)
+                found = []
+                for row, (start, end) in enumerate(zip(ends - sizes, ends)):
+                    own = order[start:end]
+                    both = np.bincount(gather(y["owner"], low[own], high[own] - low[own]), minlength=len(other_sizes))
+                    alike = (100 * both >= percent * (sizes[row] + other_sizes - both)) & (y["component"] != x["component"][row])
+                    _, first = np.unique(y["component"][alike], return_index=True)  # one link to each component is enough
+                    found += [(x["node"][row], node) for node in y["node"][alike][first]]
+                if found:
+                    a, b = np.array(found, np.int64).T
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+    return compare
+
+
+def _block_links(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Links within groups (node, component, group): every member outside its group's largest
+    component against all members, a block of sets against a block of sets."""
+    counts = members.groupBy("group", "component").count()
+    groups = counts.groupBy("group").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.ceil(F.sum("count") / BLOCK_SETS).alias("blocks"))
+    ids = members.select(F.col("node").alias("doc_id")).checkpoint()
+    sets = (shared.keep_matching(docs.select("doc_id", "text"), ids, "doc_id").mapInArrow(_shingle_sets, "doc_id long, shingles binary")
+            .withColumnRenamed("doc_id", "node"))
+    rows = members.join(groups, "group").join(sets, "node").withColumn("block", F.expr("pmod(xxhash64(node), blocks)")).checkpoint()
+
+    def blocks(part: DataFrame, name: str) -> DataFrame:
+        packed = part.select("group", "block", "node", "component", "shingles").groupBy("group", "block").applyInArrow(_pack_block, "group long, block long, data binary")
+        return packed.select("group", F.col("data").alias(name))
+
+    return blocks(rows.where("component <> main"), "mine").join(blocks(rows, "theirs"), "group").select("mine", "theirs").mapInArrow(_linked(percent), "a long, b long")
