@@ -190,7 +190,7 @@ def round_trip(docs: DataFrame, ranks: str) -> DataFrame:
             for ids in own.documents(batch["text"]):
                 held.append(ids)
                 size += len(ids)
-                if size > 1_000_000:
+                if size > 300_000:
                     flush()
                     size = 0
             if held:

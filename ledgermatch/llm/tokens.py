@@ -16,7 +16,7 @@ from ledgermatch.llm import text
 
 END_ID = 1
 KNOWN_WORDS = 500_000
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 2 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
