@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermatch.llm import shared
-from ledgermatch.llm.tokens import WordTokenizer
+from ledgermatch.llm.tokens import word_tokenizer
 
 CAPACITY = 4096
 ROWS_PER_RANKING = 1_000_000
@@ -71,7 +71,7 @@ def plan(counts: dict[int, int], capacity: int) -> np.ndarray:
 
 def _cutter(tokenizer: str, capacity: int, keep_ids: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(tokenizer)
+        encoder = word_tokenizer(tokenizer)
         for batch in batches:
             rows = []
             for doc, ids in zip(batch["doc_id"].to_pylist(), encoder.documents(batch["text"])):

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermatch.llm import shared
-from ledgermatch.llm.tokens import WordTokenizer
+from ledgermatch.llm.tokens import word_tokenizer
 
 _HEAD = struct.Struct("<QI")
 
@@ -85,7 +85,7 @@ def write_records(docs: DataFrame, tokenizer: str, folder: str) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, name, out = WordTokenizer(tokenizer), f"{folder}/{uuid.uuid4().hex}", None
+        encoder, name, out = word_tokenizer(tokenizer), f"{folder}/{uuid.uuid4().hex}", None
         first, records, tokens = None, 0, 0
         for batch in batches:
             for doc, ids in zip(batch["doc_id"].to_pylist(), encoder.documents(batch["text"])):

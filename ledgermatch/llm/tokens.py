@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,8 @@ import pyarrow as pa
 from ledgermatch.llm import text
 
 END_ID = 1
-KNOWN_WORDS = 500_000
 _BLOCK_BYTES = 2 << 20
+_JOINED_WORDS = 50
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -40,6 +41,7 @@ class TextEncoder:
     """
 
     with_space = False
+    known_words = 500_000  # beyond this many the tables start anew
 
     def __init__(self) -> None:
         self._forget()
@@ -56,7 +58,7 @@ class TextEncoder:
 
     def _learn(self, words: list[bytes]) -> np.ndarray:
         """Places of the words in the tables of known words; encodes the new ones."""
-        if len(self._place) > KNOWN_WORDS:
+        if len(self._place) > self.known_words:
             self._forget()
         new = [w for w in words if w not in self._place]
         if new:
@@ -101,6 +103,8 @@ class WordTokenizer(TextEncoder):
     """A tokenizer file of the tokenizers library that drops white space. Every document
     ends with END_ID."""
 
+    known_words = 1_200_000
+
     def __init__(self, path: str):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -109,9 +113,23 @@ class WordTokenizer(TextEncoder):
         self._tokenizer = Tokenizer.from_file(path)
 
     def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in self._tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
-        return np.array([i for one in ids for i in one], np.uint32), np.fromiter(map(len, ids), np.int64, len(ids))
+        """Encodes some words at a time, joined by spaces; the offsets tell whose an id is."""
+        texts = [w.decode() for w in words]
+        groups = [texts[i:i + _JOINED_WORDS] for i in range(0, len(texts), _JOINED_WORDS)]
+        ids, lengths = [], []
+        for group, found in zip(groups, self._tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
+            ends = np.cumsum([len(w) + 1 for w in group])
+            at = np.array([start for start, _ in found.offsets], np.int64)
+            ids += found.ids
+            lengths.append(np.bincount(np.searchsorted(ends, at, "right"), minlength=len(group)))
+        return np.array(ids, np.uint32), np.concatenate(lengths)
 
     def documents(self, column: pa.Array) -> Iterator[np.ndarray]:
         for ids in super().documents(column):
             yield np.append(ids, np.uint32(END_ID))
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per Python worker, so that later tasks know the words of earlier ones."""
+    return WordTokenizer(path)
