@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgermatch.functions.text import _col, clean_text
 
 # A plain decimal or exponent number, optionally signed: 2, -1, 2.0, .5, 1., 1e3.
-NUMBER_SHAPE = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+NUMBER_SHAPE = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 # A four-digit year, month and day joined by '-' or by '/' (the same both
 # times), optionally followed by 'T' or a space and HH:MM, optional :SS and up
@@ -20,10 +20,10 @@ NUMBER_SHAPE = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 # that is ignored.
 DATETIME_SHAPE = (
     r"^\d{4}(-\d{1,2}-\d{1,2}|/\d{1,2}/\d{1,2})"
-    r"([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
+    r"([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}(:?\d{2})?)?)?\z"
 )
 # The offset after a time, removed before the cast so it is not applied.
-_OFFSET_AFTER_TIME = r"(\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)(Z|[+-]\d{2}(:?\d{2})?)$"
+_OFFSET_AFTER_TIME = r"(\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)(Z|[+-]\d{2}(:?\d{2})?)\z"
 
 # Characters a money field keeps: digits, the dot, the minus sign and the
 # backslash. A kept backslash makes the value unreadable, so it becomes NULL.

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def shared_device_clusters(bank: DataFrame, checkpoint_every: int = 3,
-                           max_rounds: int = 10_000) -> DataFrame:
+def shared_device_clusters(bank: DataFrame) -> DataFrame:
     """Group senders linked, directly or through others, by a shared device hash.
 
     Label propagation on the sender-device graph: every sender starts with its
@@ -15,18 +14,15 @@ def shared_device_clusters(bank: DataFrame, checkpoint_every: int = 3,
     senders, each sender the smallest label of its devices, and then the label
     of its label (a shortcut that makes long chains converge in few rounds).
     Labels are always senders of the same cluster and only shrink; when a round
-    changes nothing each cluster carries its smallest sender. Each round is two grouped aggregates (pre-aggregated per task, so a
-    device shared by very many senders is not a hot task) and the loop state is
-    checkpointed to the shared checkpoint folder every few rounds.
+    changes nothing each cluster carries its smallest sender. Each round is two
+    grouped aggregates (pre-aggregated per task, so a device shared by very many
+    senders is not a hot task) and ends in a checkpoint.
     """
     edges = (bank.where(F.col("sender_account").isNotNull() & F.col("device_hash").isNotNull())
              .select(F.col("sender_account").alias("s"), F.col("device_hash").alias("d"))
              .distinct())
     labels = edges.select("s").distinct().withColumn("label", F.col("s"))
-    previous = None
-    rounds = 0
     while True:
-        rounds += 1
         device_label = (edges.join(labels, "s").groupBy("d")
                         .agg(F.min("label").alias("dlabel")))
         proposed = (edges.join(device_label, "d").groupBy("s")
@@ -42,13 +38,9 @@ def shared_device_clusters(bank: DataFrame, checkpoint_every: int = 3,
                            "_old")
                    .withColumn("_changed", F.col("label") < F.col("_old"))
                    .drop("_old"))
-        updated = updated.checkpoint() if rounds % checkpoint_every == 0 else updated.cache()
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
+        updated = updated.checkpoint()
         labels = updated.select("s", "label")
-        if changed == 0 or rounds >= max_rounds:
+        if updated.where(F.col("_changed")).isEmpty():
             break
     sizes = (labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size")))
     devices = (edges.join(labels, "s").groupBy("label")

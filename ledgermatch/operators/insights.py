@@ -241,9 +241,11 @@ def amount_anomaly_scores(received: DataFrame) -> DataFrame:
     stats = (rows.groupBy("sender_account")
              .agg(F.count(F.lit(1)).alias("sender_rows"),
                   F.avg("received_amount").alias("_mean"),
-                  F.stddev_samp("received_amount").alias("_sd")))
+                  F.stddev_samp("received_amount").alias("_sd"),
+                  # Equal amounts can leave a tiny deviation from rounding.
+                  (F.min("received_amount") < F.max("received_amount")).alias("_varies")))
     scored = rows.join(stats, "sender_account")
-    z = F.when((F.col("sender_rows") >= 2) & (F.col("_sd") != 0),
+    z = F.when((F.col("sender_rows") >= 2) & F.col("_varies") & (F.col("_sd") != 0),
                (F.col("received_amount") - F.col("_mean")) / F.col("_sd"))
     return scored.select("txn_id", "sender_account", "bank_date", "received_amount",
                          "sender_rows", z.alias("z_score"))
@@ -361,23 +363,32 @@ def sender_rolling_activity(lines: DataFrame, window_hours: int = 24) -> DataFra
 
     Lines are grouped by sender and window-sized time slice; each slice also sees
     a copy of the previous slice, which holds everything a window can reach back
-    to. A busy sender is thus spread over many slices instead of one task.
+    to. A busy sender is thus spread over many slices instead of one task. A line
+    enters at its own time and leaves a window's length later, so that one running
+    sum serves all lines of a slice.
     """
     span = window_hours * 3_600_000_000
     epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
     base = (lines.where(F.col("sender_account").isNotNull() & F.col("txn_ts").isNotNull())
             .withColumn("_us", F.timestamp_diff("MICROSECOND", epoch, F.col("txn_ts")))
             .withColumn("_slice", F.floor(F.col("_us") / F.lit(span))))
-    own = base.withColumn("_own", F.lit(True))
-    carried = base.withColumn("_slice", F.col("_slice") + 1).withColumn("_own", F.lit(False))
-    both = own.unionByName(carried)
-    w = (Window.partitionBy("sender_account", "_slice").orderBy("_us")
-         .rangeBetween(-span + 1, 0))
-    return (both.withColumn("tx_24h", F.count(F.lit(1)).over(w))
-            .withColumn("_fixed", F.sum(fixed_point(F.col("amount"))).over(w).cast("double"))
-            .withColumn("_large", F.sum(oversized(F.col("amount"))).over(w))
-            .withColumn("amount_24h", F.when(F.col("_large").isNull(), F.col("_fixed"))
-                        .otherwise(F.coalesce("_fixed", F.lit(0.0)) + F.col("_large")))
+    move = lambda rows, own, sign: rows.withColumns({"_own": F.lit(own), "_sign": F.lit(sign)})
+    before = base.withColumn("_slice", F.col("_slice") + 1)
+    moves = (move(base, True, 1).unionByName(move(before, False, 1))
+             .unionByName(move(before.withColumn("_us", F.col("_us") + span), False, -1)))
+    w = Window.partitionBy("sender_account", "_slice").orderBy("_us").rangeBetween(Window.unboundedPreceding, 0)
+
+    def held(value: Column) -> tuple[Column, Column]:
+        """Running total and count of the non-NULL values inside the window."""
+        total = F.sum(F.when(F.col("_sign") > 0, value).otherwise(-value)).over(w)
+        return total, F.sum(F.when(value.isNotNull(), F.col("_sign")).otherwise(0)).over(w)
+
+    fixed, fixed_rows = held(fixed_point(F.col("amount")))
+    large, large_rows = held(oversized(F.col("amount")))
+    return (moves.withColumn("tx_24h", F.sum("_sign").over(w))
+            .withColumns({"_fixed": fixed.cast("double"), "_fixed_rows": fixed_rows, "_large": large, "_large_rows": large_rows})
+            .withColumn("amount_24h", F.when(F.col("_large_rows") > 0, F.coalesce("_fixed", F.lit(0.0)) + F.col("_large"))
+                        .when(F.col("_fixed_rows") > 0, F.col("_fixed")))
             .where(F.col("_own"))
             .select("file_id", "line_no", "sender_account", "txn_ts",
                     F.col("tx_24h").cast("bigint"), "amount_24h"))

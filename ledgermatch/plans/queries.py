@@ -9,7 +9,6 @@ ledgermatch.session.output_root) and return what was published.
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from ledgermatch.config import ReconConfig
 from ledgermatch.operators import (approx, feedfiles, graph, insights, matching, model, onetoone,
                                    periods, quality, queue, risk, staging)
 from ledgermatch.plans import jobs
-from ledgermatch.session import output_root, scratch_path
+from ledgermatch.session import output_root
 from ledgermatch.sources import feeds
 from ledgermatch.sources.store import OutputStore
 from ledgermatch.streaming import incremental
@@ -595,14 +594,15 @@ def _landing(data_dir: str, table: str) -> str:
 
 
 def _stream_dirs(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
+    """Sink and progress folders of a stream, the same ones at every call with the same
+    input, so that a later call goes on where the last one ended."""
     root = _job_root(spark, name, data_dir)
-    return f"{root}/sink", scratch_path(spark, f"{name}-progress")
+    return f"{root}/sink", f"{root}/progress"
 
 
 def _stream_stage(spark: SparkSession, data_dir: str, table: str, name: str, transform) -> DataFrame:
     schema = feeds.read_table(spark, data_dir, table, False).schema
     sink, progress = _stream_dirs(spark, name, data_dir)
-    sink = f"{sink}-{uuid.uuid4().hex[:8]}"
     stream_staging.stage_continuously(spark, _landing(data_dir, table), schema, transform,
                                       sink, progress)
     return spark.read.parquet(sink)
@@ -630,7 +630,6 @@ def streaming_monthly_bank_totals(spark: SparkSession, data_dir: str) -> DataFra
     """Per-month bank totals kept current as lines land."""
     schema = feeds.read_table(spark, data_dir, feeds.BANK_TABLE, False).schema
     sink, progress = _stream_dirs(spark, "streaming_monthly_bank_totals", data_dir)
-    sink = f"{sink}-{uuid.uuid4().hex[:8]}"
     stream_staging.monthly_bank_totals_stream(spark, _landing(data_dir, feeds.BANK_TABLE),
                                               schema, sink, progress)
     return stream_staging.latest_version(spark, sink)
@@ -639,7 +638,6 @@ def streaming_monthly_bank_totals(spark: SparkSession, data_dir: str) -> DataFra
 def streaming_match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate pairs appended as either feed lands."""
     sink, progress = _stream_dirs(spark, "streaming_match_candidates", data_dir)
-    sink = f"{sink}-{uuid.uuid4().hex[:8]}"
     stream_matching.candidate_stream(
         spark, _landing(data_dir, feeds.LEDGER_TABLE),
         feeds.read_table(spark, data_dir, feeds.LEDGER_TABLE, False).schema,
@@ -651,7 +649,6 @@ def streaming_match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_exception_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exception queue kept current as both feeds land."""
     state, progress = _stream_dirs(spark, "streaming_exception_queue", data_dir)
-    state = f"{state}-{uuid.uuid4().hex[:8]}"
     stream_matching.exception_queue_stream(
         spark, _landing(data_dir, feeds.LEDGER_TABLE),
         feeds.read_table(spark, data_dir, feeds.LEDGER_TABLE, False).schema,

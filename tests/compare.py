@@ -1,24 +1,10 @@
-"""Helpers to compare Spark results with plain-SQL results run in DuckDB."""
+"""Helpers to compare Spark results as multisets of rows."""
 
 from __future__ import annotations
 
 import math
 from collections import Counter
 
-import duckdb
-
-TABLES = ("ledger_raw", "bank_feed_raw", "feed_files", "orders")
-
-
-def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, [tuple(r) for r in cur.fetchall()]
-
-
 def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
@@ -34,21 +20,6 @@ def multiset(rows, digits: int = 4) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
 
 
-def assert_same_rows(spark_df, data_dir: str, sql: str, digits: int = 4) -> int:
-    """Assert the Spark DataFrame and the SQL return the same columns and the
-    same multiset of rows (doubles rounded to `digits` places)."""
-    cols, expected = duckdb_rows(data_dir, sql)
-    assert spark_df.columns == cols, (spark_df.columns, cols)
-    got = [tuple(r) for r in spark_df.collect()]
-    a, b = multiset(got, digits), multiset(expected, digits)
-    if a != b:
-        missing = list((b - a).items())[:5]
-        extra = list((a - b).items())[:5]
-        raise AssertionError(f"rows differ: {len(got)} vs {len(expected)}; "
-                             f"missing {missing}; extra {extra}")
-    return len(got)
-
-
 def same_multiset(a, b, digits: int = 6) -> bool:
     """True when two small DataFrames hold the same rows, compared in Python."""
     cols = a.columns
