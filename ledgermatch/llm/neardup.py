@@ -13,7 +13,7 @@ compared further, and in large groups block by block, so that no pairs become ro
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,9 @@ BANDS = 32
 PERMUTATIONS_PER_BAND = 2
 SMALL_BUCKET = 16
 BLOCK_SETS = 500
+COMPARED_AT_ONCE = 1 << 20
+
+Choice = Callable[[vectors.Arrays, vectors.Arrays, int, np.ndarray], np.ndarray]
 
 
 def _signer(bands: int):
@@ -93,6 +96,11 @@ def confirm_links(docs: DataFrame, pairs: DataFrame, percent: int = SIMILARITY_P
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
     sets = (shared.keep_matching(docs.select("doc_id", "text"), ids, "doc_id")
             .mapInArrow(_shingle_sets, "doc_id long, shingles binary"))
+    return similar_pairs(pairs, sets, percent)
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets (doc_id, shingles) are similar enough."""
     of = lambda side: sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"set_{side}"))
     return pairs.join(of("a"), "a").join(of("b"), "b").mapInArrow(_similar(percent), "a long, b long")
 
@@ -158,26 +166,37 @@ def _pack_block(table: pa.Table) -> pa.Table:
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     values = np.concatenate(sets)
     order = np.argsort(values, kind="stable")
-    data = vectors.packed({"node": table["node"].to_numpy(), "component": table["component"].to_numpy(), "owner": owner[order], "value": values[order]})
-    return pa.table({"group": table["group"][:1], "block": table["block"][:1], "data": pa.array([data], pa.binary())})
+    data = vectors.packed({"node": table["node"].to_numpy(), "component": table["component"].to_numpy(), "owner": owner[order].astype(np.int32), "value": values[order]})
+    return pa.table({"group": table["group"][:1], "block": table["block"][:1], "blocks": table["blocks"][:1], "data": pa.array([data], pa.binary())})
+
+
+def _one_of_each_other_component(x: vectors.Arrays, y: vectors.Arrays, row: int, alike: np.ndarray) -> np.ndarray:
+    alike = alike & (y["component"] != x["component"][row])
+    _, first = np.unique(y["component"][alike], return_index=True)
+    return y["node"][alike][first]
 
 
-def _linked(percent: int):
+def _linked(percent: int, choose: Choice):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for mine, theirs in zip(batch["mine"], batch["theirs"]):
                 x, y = vectors.unpacked(mine.as_py()), vectors.unpacked(theirs.as_py())
                 low, high = np.searchsorted(y["value"], x["value"]), np.searchsorted(y["value"], x["value"], "right")
+                hits = high - low
                 sizes, other_sizes = np.bincount(x["owner"], minlength=len(x["node"])), np.bincount(y["owner"], minlength=len(y["node"]))
                 order = np.argsort(x["owner"], kind="stable")
                 ends = np.cumsum(sizes)
+                # Several sets at once, as long as their hits and the table of counts stay small.
+                load = np.cumsum(np.bincount(x["owner"], hits, minlength=len(sizes)) + len(other_sizes)) // COMPARED_AT_ONCE
+                edges = np.concatenate([[0], np.flatnonzero(np.diff(load)) + 1, [len(sizes)]])
                 found = []
-                for row, (start, end) in enumerate(zip(ends - sizes, ends)):
-                    own = order[start:end]
-                    both = np.bincount(gather(y["owner"], low[own], high[own] - low[own]), minlength=len(other_sizes))
-                    alike = (100 * both >= percent * (sizes[row] + other_sizes - both)) & (y["component"] != x["component"][row])
-                    _, first = np.unique(y["component"][alike], return_index=True)  # one link to each component is enough
-                    found += [(x["node"][row], node) for node in y["node"][alike][first]]
+                for first, last in zip(edges[:-1], edges[1:]):
+                    own = order[ends[first] - sizes[first]:ends[last - 1]]
+                    cell = np.repeat((x["owner"][own] - first) * len(other_sizes), hits[own]) + gather(y["owner"], low[own], hits[own])
+                    both = np.bincount(cell, minlength=(last - first) * len(other_sizes)).reshape(last - first, -1)
+                    alike = 100 * both >= percent * (sizes[first:last, None] + other_sizes - both)
+                    for row in np.flatnonzero(alike.any(axis=1)):
+                        found += [(x["node"][first + row], node) for node in choose(x, y, first + row, alike[row])]
                 if found:
                     a, b = np.array(found, np.int64).T
                     yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
@@ -185,6 +204,20 @@ def _linked(percent: int):
     return compare
 
 
+def compare_blocks(mine: DataFrame, theirs: DataFrame, percent: int, choose: Choice) -> DataFrame:
+    """Links (a, b), a < b, between the sets of `mine` and `theirs` in the same group, a block
+    of sets against a block of sets. Rows are (group, blocks, block, node, component, shingles),
+    with the group's number of blocks and the row's own one; `choose` picks the links of one
+    set from those of a block that are similar enough. Each block of `theirs` is a key of its
+    own, so that a large group is spread over many tasks."""
+    def packed(part: DataFrame, name: str) -> DataFrame:
+        rows = part.select("group", "block", "blocks", "node", "component", "shingles").groupBy("group", "block")
+        return rows.applyInArrow(_pack_block, "group long, block long, blocks long, data binary").withColumnRenamed("data", name)
+
+    visits = packed(mine, "mine").select("group", "mine", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    return visits.join(packed(theirs, "theirs"), ["group", "block"]).select("mine", "theirs").mapInArrow(_linked(percent, choose), "a long, b long")
+
+
 def _block_links(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Links within groups (node, component, group): every member outside its group's largest
     component against all members, a block of sets against a block of sets."""
@@ -194,9 +227,4 @@ def _block_links(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame
     sets = (shared.keep_matching(docs.select("doc_id", "text"), ids, "doc_id").mapInArrow(_shingle_sets, "doc_id long, shingles binary")
             .withColumnRenamed("doc_id", "node"))
     rows = members.join(groups, "group").join(sets, "node").withColumn("block", F.expr("pmod(xxhash64(node), blocks)")).checkpoint()
-
-    def blocks(part: DataFrame, name: str) -> DataFrame:
-        packed = part.select("group", "block", "node", "component", "shingles").groupBy("group", "block").applyInArrow(_pack_block, "group long, block long, data binary")
-        return packed.select("group", F.col("data").alias(name))
-
-    return blocks(rows.where("component <> main"), "mine").join(blocks(rows, "theirs"), "group").select("mine", "theirs").mapInArrow(_linked(percent), "a long, b long")
+    return compare_blocks(rows.where("component <> main"), rows, percent, _one_of_each_other_component)

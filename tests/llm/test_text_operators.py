@@ -57,7 +57,7 @@ def test_large_mixed_groups_are_compared_in_blocks(spark, texts, monkeypatch):
     assert {tuple(r) for r in neardup.near_duplicates(frame(spark, texts)).collect()} == expected
 
 
-def test_duplicate_lines_equal_brute_force(spark, texts):
+def test_duplicate_lines_equal_brute_force(spark, texts, monkeypatch):
     small = {d: t for d, t in texts.items() if d < 5000}
     earlier, kept = [], {}
     for doc in sorted(small):
@@ -69,6 +69,10 @@ def test_duplicate_lines_equal_brute_force(spark, texts):
     docs = frame(spark, small)
     judged = lines.duplicate_lines(docs)
     assert {(r.doc_id, r.line_no): r.kept for r in judged.collect()} == kept
+    with monkeypatch.context() as patch:  # all groups in blocks
+        patch.setattr(lines, "SMALL_GROUP", 1)
+        patch.setattr(lines, "BLOCK_LINES", 3)
+        assert {(r.doc_id, r.line_no): r.kept for r in lines.duplicate_lines(docs).collect()} == kept
     left = {r.doc_id: r.text for r in lines.without_duplicates(docs, judged).collect()}
     assert 0 in left and left[3] == "one two" and 4 not in left
     assert sum(len([x for x in (t or "").split("\n") if x.strip()]) for t in left.values()) == sum(kept.values())
