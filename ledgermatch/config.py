@@ -32,8 +32,6 @@ class ReconConfig:
     # A (day, amount) cell of the tolerance join holding more bank rows than
     # this is split across several tasks; see operators.matching.
     hot_cell_rows: int = 200_000
-    # Upper bound on the number of hot cells, which bounds the broadcast list.
-    max_hot_cells: int = 10_000
 
     def __post_init__(self) -> None:
         if self.match_days < 0:

@@ -16,6 +16,7 @@ from ledgermatch.config import ReconConfig
 from ledgermatch.functions import count_if_true, exact_sum
 from ledgermatch.functions.aggregates import fixed_point, oversized
 from ledgermatch.operators import matching, periods, risk
+from ledgermatch.session import checkpoint_root
 
 
 # ------------------------------------------------------------------ matches
@@ -109,21 +110,22 @@ def match_parameter_sweep(expected: DataFrame, received: DataFrame,
     (days, abs_tol) on the grid.
 
     The tolerance join runs once with the widest setting; every narrower
-    setting's pairs are a subset, picked out by re-testing the exact rule.
+    setting's pairs are a subset, counted per ledger id by re-testing the exact
+    rule. The counts are kept in the checkpoint folder, as two aggregates read them.
     """
+    checkpoint_root(expected.sparkSession)
     wide = ReconConfig(match_days=max(days_grid), abs_tol=max(abs_grid), rel_tol=rel_tol)
     cands = matching.match_candidates(expected, received, wide).select(
         "internal_txn_id", "internal_date", "bank_date", "expected_amount", "received_amount")
-    grid = F.array(*[F.struct(F.lit(d).alias("days"), F.lit(float(a)).alias("abs_tol"))
-                     for d in days_grid for a in abs_grid])
-    per_setting = (cands.withColumn("_s", F.explode(grid))
-                   .select("internal_txn_id", "_s.days", "_s.abs_tol", "internal_date", "bank_date",
-                           "expected_amount", "received_amount")
-                   .where((F.abs(F.datediff("bank_date", "internal_date")) <= F.col("days"))
-                          & (F.abs(F.col("received_amount") - F.col("expected_amount"))
-                             <= F.greatest(F.col("abs_tol"), F.lit(rel_tol) * F.col("expected_amount")))))
-    per_id = (per_setting.groupBy("days", "abs_tol", "internal_txn_id")
-              .agg(F.count(F.lit(1)).alias("n")))
+    grid = [(d, float(a)) for d in days_grid for a in abs_grid]
+    counted = cands.groupBy("internal_txn_id").agg(*[
+        count_if_true(matching.within_days(F.col("internal_date"), F.col("bank_date"), d)
+                      & matching.within_amount(F.col("expected_amount"), F.col("received_amount"), a, rel_tol))
+        .alias(f"n_{i}") for i, (d, a) in enumerate(grid)]).checkpoint()
+    per_id = (counted.select("internal_txn_id", F.explode(F.array(*[
+        F.struct(F.lit(d).alias("days"), F.lit(a).alias("abs_tol"), F.col(f"n_{i}").alias("n"))
+        for i, (d, a) in enumerate(grid)])).alias("_s"))
+        .select("internal_txn_id", "_s.*").where(F.col("n") > 0))
     counts = per_id.groupBy("days", "abs_tol").agg(
         F.sum("n").cast("bigint").alias("candidates"),
         F.count(F.lit(1)).cast("bigint").alias("matched_ids"))
@@ -132,8 +134,7 @@ def match_parameter_sweep(expected: DataFrame, received: DataFrame,
                     .join(per_id.where(F.col("internal_txn_id").isNotNull()),
                           F.col("txn_id") == F.col("internal_txn_id"))
                     .groupBy("days", "abs_tol").agg(F.count(F.lit(1)).alias("_matched_rows")))
-    settings = F.array(*[F.struct(F.lit(d).alias("days"), F.lit(float(a)).alias("abs_tol"))
-                         for d in days_grid for a in abs_grid])
+    settings = F.array(*[F.struct(F.lit(d).alias("days"), F.lit(a).alias("abs_tol")) for d, a in grid])
     all_settings = total_rows.select("_total", F.explode(settings).alias("_s")).select(
         "_total", "_s.days", "_s.abs_tol")
     out = (all_settings.join(counts, ["days", "abs_tol"], "left")

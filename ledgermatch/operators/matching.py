@@ -21,7 +21,8 @@ monotone, and none is repeated because a bank row has a single cell.
 Cells that hold very many bank rows (round amounts on popular days) would put all
 their pairs into one task. Such hot cells are found with a partial aggregate and
 split into salted sub-cells, each ledger row of the cell being copied to every
-sub-cell; the number of hot cells is capped so the list is small to broadcast.
+sub-cell. However many hot cells there are, all are split; their list is broadcast
+only while it is short.
 """
 
 from __future__ import annotations
@@ -46,6 +47,9 @@ BEST_MATCH_ORDER = (
 
 _CELL_CLAMP = 1e15
 
+# A list of this many hot cells takes well under 100 MB as a broadcast table.
+_BROADCAST_CELLS = 500_000
+
 
 def _amount_grid(abs_tol: float, rel_tol: float):
     """Return g(x) as a Column function for the given tolerances (see module doc)."""
@@ -77,20 +81,17 @@ def within_amount(expected: Column, received: Column, abs_tol: float, rel_tol: f
 
 
 def _hot_cells(bank_cells: DataFrame, cfg: ReconConfig) -> DataFrame:
-    """Cells holding more than cfg.hot_cell_rows bank rows, with their salt counts.
+    """All cells holding more than cfg.hot_cell_rows bank rows, with their salt counts.
 
-    Counting is a partial aggregate (one row per cell per task before the
-    shuffle). At most cfg.max_hot_cells of the largest cells are kept, which
-    bounds the list that is broadcast; a hot cell beyond the cap is still joined
-    exactly, only without the split.
+    Counting is a partial aggregate (one row per cell per task before the shuffle).
     """
     threshold = max(int(cfg.hot_cell_rows), 1)
-    return (bank_cells.groupBy("day_cell", "amount_cell").agg(F.count(F.lit(1)).alias("rows"))
-            .where(F.col("rows") > F.lit(threshold))
-            .orderBy(F.col("rows").desc())
-            .limit(max(int(cfg.max_hot_cells), 1))
-            .select("day_cell", "amount_cell",
-                    F.ceil(F.col("rows") / F.lit(threshold)).cast("int").alias("salts")))
+    hot = (bank_cells.groupBy("day_cell", "amount_cell").agg(F.count(F.lit(1)).alias("rows"))
+           .where(F.col("rows") > F.lit(threshold))
+           .select("day_cell", "amount_cell",
+                   F.ceil(F.col("rows") / F.lit(threshold)).cast("int").alias("salts")))
+    short = hot.limit(_BROADCAST_CELLS + 1).count() <= _BROADCAST_CELLS
+    return F.broadcast(hot) if short else hot
 
 
 def match_candidates(expected: DataFrame, received: DataFrame,
@@ -139,13 +140,13 @@ def match_candidates(expected: DataFrame, received: DataFrame,
 
     keys = ["day_cell", "amount_cell"]
     if split_hot_cells:
-        hot = F.broadcast(_hot_cells(right.select(*keys), cfg))
-        right = (right.join(hot, keys, "left")
+        hot = _hot_cells(right.select(*keys), cfg)
+        # Salted by place in the stored table, so that equal deposits are spread too.
+        right = (right.withColumn("_place", F.monotonically_increasing_id())
+                 .join(hot, keys, "left")
                  .withColumn("salt", F.when(F.col("salts").isNull(), F.lit(0)).otherwise(
-                     F.pmod(F.xxhash64("bank_txn_id", "bank_date", "received_amount",
-                                       "transaction_type", "is_fraud"),
-                            F.col("salts")).cast("int")))
-                 .drop("salts"))
+                     F.pmod(F.xxhash64("_place"), F.col("salts")).cast("int")))
+                 .drop("salts", "_place"))
         left = (left.join(hot, keys, "left")
                 .withColumn("salt", F.explode(F.sequence(
                     F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)))

@@ -17,7 +17,7 @@ from ledgermatch.config import ReconConfig
 from ledgermatch.operators import (approx, feedfiles, graph, insights, matching, model, onetoone,
                                    periods, quality, queue, risk, staging)
 from ledgermatch.plans import jobs
-from ledgermatch.session import output_root
+from ledgermatch.session import checkpoint_root, output_root
 from ledgermatch.sources import feeds
 from ledgermatch.sources.store import OutputStore
 from ledgermatch.streaming import incremental
@@ -55,6 +55,12 @@ def received_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.received_deposits(staged_bank_frame(spark, data_dir), fenced=True)
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """`df` computed once and kept in the checkpoint folder, for plans that read it repeatedly."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def _job_root(spark: SparkSession, name: str, data_dir: str) -> str:
     """Output folder of one job over one input folder; different inputs never
     share merge logs, checkpoints or published runs."""
@@ -320,7 +326,9 @@ def restart_reconciliation_after_stop(spark: SparkSession, data_dir: str) -> Dat
 
 def candidate_ambiguity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ledger id: candidates, distinct bank ids and ties with the best."""
-    return insights.candidate_ambiguity(match_candidates_frame(spark, data_dir))
+    candidates = match_candidates_frame(spark, data_dir).select(
+        "internal_txn_id", "bank_txn_id", "abs_day_diff", "abs_amount_diff")
+    return insights.candidate_ambiguity(_stored(candidates))
 
 
 def multi_claimed_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -358,7 +366,7 @@ def match_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _queue_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    best = best_matches_frame(spark, data_dir)
+    best = _stored(best_matches_frame(spark, data_dir).select("internal_txn_id", "bank_txn_id"))
     return queue.exception_queue(
         matching.unmatched_expected(expected_payments(spark, data_dir), best),
         matching.unmatched_received(received_deposits(spark, data_dir), best))

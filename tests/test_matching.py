@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgermatch.config import ReconConfig
-from ledgermatch.operators import matching
+from ledgermatch.operators import insights, matching
 
 
 def _brute(left, right, days, a, r):
@@ -63,6 +63,16 @@ def test_hot_cells_are_split_without_changing_pairs(spark):
     assert "salt" in plan
 
 
+def test_parameter_sweep_counts(spark):
+    day = date(2024, 1, 10)
+    e, b = _frames(spark, [("L1", day, 20.0), ("L2", day, 20.0), ("L3", day, 90.0)],
+                   [("R1", day, 20.0), ("R2", day + timedelta(days=2), 20.75), ("R3", day, 24.0)])
+    rows = insights.match_parameter_sweep(e, b, (0, 2), (0.5, 1.0, 5.0)).collect()
+    assert {(r.days, r.abs_tol): (r.candidates, r.matched_ids, r.unmatched_ledger_rows) for r in rows} == {
+        (0, 0.5): (2, 2, 1), (0, 1.0): (2, 2, 1), (0, 5.0): (4, 2, 1),
+        (2, 0.5): (2, 2, 1), (2, 1.0): (4, 2, 1), (2, 5.0): (6, 2, 1)}
+
+
 def test_plan_has_no_pairwise_join(spark):
     rng = random.Random(5)
     e, b = _frames(spark, _random_side(rng, 10, "L"), _random_side(rng, 10, "R"))
