@@ -87,6 +87,17 @@ def test_a_passage_inside_other_text_is_found(spark):
     assert all(90 <= r.first_word and r.last_word < 141 for r in found)
 
 
+def test_a_passage_is_found_however_its_lines_are_broken(spark):
+    rng = random.Random(12)
+    shared = words(rng, 54)
+    wrapped = lambda size: "\n".join(" ".join(shared[i:i + size]) for i in range(0, 54, size))
+    texts = {i: " ".join(words(rng, 60)) for i in range(9)}
+    texts |= {10: f"{texts[0]} x\n\n{wrapped(54)}", 11: " ".join(words(rng, 50)) + "\n" + wrapped(22), 12: wrapped(4) + "\n" + " ".join(words(rng, 50))}
+    del texts[0]
+    found = passages.repeated_passages(frame(spark, texts)).collect()
+    assert {(r.doc_id, r.kept_doc_id, r.kept_paragraph) for r in found} == {(11, 10, 2), (12, 10, 2)}
+
+
 def test_quality_on_held_out_labels(spark):
     rng = random.Random(2)
     good = lambda: " ".join(words(rng, 60)) + "."
