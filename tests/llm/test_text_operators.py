@@ -96,6 +96,23 @@ def test_a_passage_is_found_however_its_lines_are_broken(spark):
     del texts[0]
     found = passages.repeated_passages(frame(spark, texts)).collect()
     assert {(r.doc_id, r.kept_doc_id, r.kept_paragraph) for r in found} == {(11, 10, 2), (12, 10, 2)}
+    assert sorted((r.paragraph, r.first_word, r.last_word) for r in found if r.doc_id == 11) == [(1, 0, 21), (2, 0, 21), (3, 0, 9)]
+    assert sorted((r.paragraph, r.first_word, r.last_word) for r in found if r.doc_id == 12) == [(i, 0, 3) for i in range(13)] + [(13, 0, 1)]
+
+
+def test_each_repeated_text_is_reported_from_its_first_to_its_last_word(spark):
+    rng = random.Random(13)
+    source = words(rng, 400)
+    one, two = source[20:71], source[200:320]
+    texts = {1: " ".join(source), 2: " ".join(words(rng, 30) + one + words(rng, 40) + two + words(rng, 30)), 3: " ".join(["same"] * 90) + "\n" + " ".join(two)}
+    found = passages.repeated_passages(frame(spark, texts)).collect()
+    assert sorted((r.doc_id, r.kept_doc_id, r.paragraph, r.first_word, r.last_word) for r in found) == [(2, 1, 0, 30, 80), (2, 1, 0, 121, 240), (3, 1, 1, 0, 119)]
+
+
+def test_lines_that_go_on_repeating_lead_to_the_first_one(spark):
+    line = " ".join(words(random.Random(14), 25))
+    found = passages.repeated_passages(frame(spark, {1: "\n".join([line] * 40)})).collect()
+    assert {(r.paragraph, r.kept_paragraph) for r in found} == {(i, 0) for i in range(1, 40)}
 
 
 def test_quality_on_held_out_labels(spark):
