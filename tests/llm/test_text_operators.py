@@ -115,6 +115,16 @@ def test_lines_that_go_on_repeating_lead_to_the_first_one(spark):
     assert {(r.paragraph, r.kept_paragraph) for r in found} == {(i, 0) for i in range(1, 40)}
 
 
+def test_short_paragraphs_just_similar_enough_are_all_linked(spark):
+    rng = random.Random(15)
+    texts = {}
+    for i in range(300):
+        line = [w + "long" for w in words(rng, 8)]
+        texts |= {2 * i: " ".join(line), 2 * i + 1: " ".join(line[:7])}
+    found = passages.repeated_passages(frame(spark, texts)).collect()
+    assert {(r.doc_id, r.kept_doc_id) for r in found} == {(2 * i + 1, 2 * i) for i in range(300)}
+
+
 def test_quality_on_held_out_labels(spark):
     rng = random.Random(2)
     good = lambda: " ".join(words(rng, 60)) + "."
