@@ -1,11 +1,13 @@
 """Command line: run the reconciliation job or one named query.
 
   python -m ledgermatch job   --data DIR --out ROOT [--master URL] [--catalog]
+  python -m ledgermatch job   --ledger-csv PATH --bank-csv PATH --out ROOT [...]
   python -m ledgermatch query NAME --data DIR [--out ROOT] [--master URL] [--show N]
 
 With spark-submit, pass this file's module path (`ledgermatch/__main__.py`)
 with the same arguments. DIR holds ledger_raw, bank_feed_raw and feed_files
-as Parquet; ROOT is a shared folder for the published tables and exports.
+as Parquet; PATH is a delivered CSV file or a folder of them; ROOT is a shared
+folder for the published tables and exports.
 """
 
 from __future__ import annotations
@@ -22,7 +24,9 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="ledgermatch")
     sub = parser.add_subparsers(dest="command", required=True)
     job = sub.add_parser("job", help="run the full reconciliation and publish it")
-    job.add_argument("--data", required=True)
+    job.add_argument("--data")
+    job.add_argument("--ledger-csv")
+    job.add_argument("--bank-csv")
     job.add_argument("--out", required=True)
     job.add_argument("--master")
     job.add_argument("--catalog", action="store_true", help="register raw/stg/mart tables")
@@ -33,19 +37,23 @@ def main(argv: list[str] | None = None) -> None:
     one.add_argument("--master")
     one.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
+    if args.command == "job" and bool(args.data) == bool(args.ledger_csv and args.bank_csv):
+        parser.error("give either --data, or --ledger-csv and --bank-csv")
 
     extra = {OUTPUT_ROOT_CONF: args.out} if getattr(args, "out", None) else {}
     spark = build_session(args.master, extra=extra)
     if args.command == "job":
-        data = args.data
-        result = jobs.run_reconciliation(
-            spark, feeds.read_ledger(spark, data), feeds.read_bank(spark, data),
-            OutputStore(spark, args.out),
-            input_paths=[feeds.table_path(data, feeds.LEDGER_TABLE),
-                         feeds.table_path(data, feeds.BANK_TABLE)])
+        store = OutputStore(spark, args.out)
+        if args.data:
+            result = jobs.run_reconciliation(
+                spark, feeds.read_ledger(spark, args.data), feeds.read_bank(spark, args.data), store,
+                input_paths=[feeds.table_path(args.data, feeds.LEDGER_TABLE),
+                             feeds.table_path(args.data, feeds.BANK_TABLE)])
+        else:
+            result = jobs.run_from_csv(spark, args.ledger_csv, args.bank_csv, store)
         result.tables["mart.recon_kpis"].show(vertical=True)
         if args.catalog:
-            jobs.register_catalog(spark, OutputStore(spark, args.out))
+            jobs.register_catalog(spark, store)
     else:
         fn = getattr(queries, args.name, None)
         if fn is None or args.name.startswith("_"):

@@ -29,9 +29,9 @@ class ReconConfig:
     medium_tier_rules: int = 2
     sample_rows: int = 200_000
     sample_seed: int = 42
-    # A (day, amount) cell of the tolerance join holding more bank rows than
-    # this is split across several tasks; see operators.matching.
-    hot_cell_rows: int = 200_000
+    # A (day, amount) cell of the tolerance join is split into blocks of this many
+    # payments by this many deposits once it holds more pairs than one such block.
+    hot_cell_rows: int = 20_000
 
     def __post_init__(self) -> None:
         if self.match_days < 0:

@@ -28,10 +28,13 @@ def oversized(c: Column) -> Column:
 def exact_sum(c: Column | str) -> Column:
     """Partition-independent sum of a double column; NULL over no values."""
     c = _col(c)
-    fixed = F.sum(fixed_point(c)).cast("double")
-    large = F.sum(oversized(c))
-    return (F.when(large.isNull(), fixed)
-            .otherwise(F.coalesce(fixed, F.lit(0.0)) + large))
+    return joined_sum(F.sum(fixed_point(c)), F.sum(oversized(c)))
+
+
+def joined_sum(fixed: Column, large: Column) -> Column:
+    """The sum as a double from its fixed-point and its oversized part."""
+    return (F.when(large.isNull(), fixed.cast("double"))
+            .otherwise(F.coalesce(fixed.cast("double"), F.lit(0.0)) + large))
 
 
 def sum_flags(cond: Column) -> Column:

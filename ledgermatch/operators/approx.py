@@ -52,18 +52,16 @@ def candidate_pair_count(expected: DataFrame, received: DataFrame,
     per deposit; the exact match rule is applied to those values and the
     multiplicities summed. The count is exact.
     """
-    dep = (received.groupBy("bank_date", "received_amount")
-           .agg(F.count(F.lit(1)).alias("_n"))
-           .select(F.lit(None).cast("string").alias("txn_id"), "bank_date", "received_amount",
-                   F.lit(None).cast("string").alias("transaction_type"),
-                   F.col("_n").cast("int").alias("is_fraud")))
-    pay = (expected.groupBy("txn_date", "expected_amount").agg(F.count(F.lit(1)).alias("_m"))
-           .select(F.col("_m").cast("string").alias("txn_id"), F.lit(None).cast("string")
-                   .alias("customer_id"), "txn_date", "expected_amount"))
-    pairs = matching.match_candidates(pay, dep, cfg)
+    nothing = {name: F.lit(None).cast("string") for name in ("txn_id", "customer_id", "transaction_type")}
+    dep = (received.groupBy("bank_date", "received_amount").agg(F.count(F.lit(1)).alias("_deposits"))
+           .withColumns({**nothing, "is_fraud": F.lit(None).cast("int")}))
+    pay = (expected.groupBy("txn_date", "expected_amount").agg(F.count(F.lit(1)).alias("_payments"))
+           .withColumns(nothing))
+    # A cell holds few distinct dates and amounts, so none is hot here.
+    pairs = matching.match_candidates(pay, dep, cfg, split_hot_cells=False,
+                                      carry_left=("_payments",), carry_right=("_deposits",))
     per_month = (pairs.groupBy(periods.month_of(F.col("internal_date")).alias("month"))
-                 .agg(F.sum(F.col("internal_txn_id").cast("bigint") * F.col("is_fraud"))
-                      .alias("pairs_estimate")))
+                 .agg(F.sum(F.col("_payments") * F.col("_deposits")).alias("pairs_estimate")))
     months = (expected.groupBy(periods.month_of(F.col("txn_date")).alias("month"))
               .agg(F.count(F.lit(1)).alias("expected_rows")))
     return (months.join(per_month, "month", "left")

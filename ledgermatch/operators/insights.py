@@ -7,14 +7,14 @@ prolific sender) costs one partial row per task rather than one task.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermatch.config import ReconConfig
 from ledgermatch.functions import count_if_true, exact_sum
-from ledgermatch.functions.aggregates import fixed_point, oversized
+from ledgermatch.functions.aggregates import fixed_point, joined_sum, oversized
 from ledgermatch.operators import matching, periods, risk
 from ledgermatch.session import checkpoint_root
 
@@ -393,3 +393,42 @@ def sender_rolling_activity(lines: DataFrame, window_hours: int = 24) -> DataFra
             .where(F.col("_own"))
             .select("file_id", "line_no", "sender_account", "txn_ts",
                     F.col("tx_24h").cast("bigint"), "amount_24h"))
+
+
+def fraud_alert_cases(lines: DataFrame, gap: timedelta = timedelta(hours=24)) -> DataFrame:
+    """A sender's High and Medium lines grouped into cases: a line at most `gap` after the one
+    before it belongs to the same case.
+
+    `lines` are scored distinct lines; those without sender or time are left out. Lines in one
+    slice of time as long as the gap always belong together, so each slice is first summed up
+    to one row, in every task before the shuffle, and only these rows are put in order.
+    """
+    span = gap // timedelta(microseconds=1)
+    epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+    micros = lambda time: F.timestamp_diff("MICROSECOND", epoch, time)
+    risky = lines.where(F.col("risk_tier").isin("High", "Medium") & F.col("sender_account").isNotNull() & F.col("txn_ts").isNotNull())
+    slices = risky.groupBy("sender_account", F.floor(micros(F.col("txn_ts")) / F.lit(span)).alias("_slice")).agg(
+        F.min("txn_ts").alias("_from"), F.max("txn_ts").alias("_to"), F.count(F.lit(1)).alias("_lines"),
+        count_if_true(F.col("risk_tier") == "High").alias("_high"), count_if_true(F.col("is_fraud") == 1).alias("_fraud"),
+        F.sum(fixed_point(F.col("amount"))).alias("_fixed"), F.sum(oversized(F.col("amount"))).alias("_large"))
+    in_order = Window.partitionBy("sender_account").orderBy("_slice")
+    starts = micros(F.col("_from")) - micros(F.lag("_to").over(in_order)) > F.lit(span)
+    cases = slices.withColumn("_starts", F.coalesce(starts, F.lit(True)).cast("int")).withColumn("_case", F.sum("_starts").over(in_order))
+    return cases.groupBy("sender_account", "_case").agg(
+        F.min("_from").alias("case_start"), F.max("_to").alias("case_end"), F.sum("_lines").alias("lines"), F.sum("_high").alias("high_lines"),
+        F.sum("_fraud").alias("fraud_labelled"), joined_sum(F.sum("_fixed"), F.sum("_large")).alias("amount_total")).drop("_case")
+
+
+def skipped_payment_months(expected: DataFrame, end_month: date = date(2024, 12, 1)) -> DataFrame:
+    """Paid months of a customer that are followed by months without payment.
+
+    Several payments in a month count once. After the last paid month, the months up to and
+    including `end_month` are skipped, and next_paid_month is NULL. Payments without a customer
+    are left out.
+    """
+    paid = expected.where("customer_id is not null").select("customer_id", periods.month_of(F.col("txn_date")).alias("last_paid_month")).distinct()
+    following = F.lead("last_paid_month").over(Window.partitionBy("customer_id").orderBy("last_paid_month"))
+    number = lambda month: F.year(month) * 12 + F.month(month)
+    until = F.coalesce(number(F.col("next_paid_month")) - 1, F.lit(end_month.year * 12 + end_month.month))
+    return (paid.withColumn("next_paid_month", following)
+            .withColumn("months_skipped", (until - number(F.col("last_paid_month"))).cast("int")).where("months_skipped > 0"))

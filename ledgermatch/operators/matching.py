@@ -18,11 +18,12 @@ window touches. The equi-join on the cell, followed by the exact rule, returns
 exactly the literal join's pairs: no pair is lost because both cell functions are
 monotone, and none is repeated because a bank row has a single cell.
 
-Cells that hold very many bank rows (round amounts on popular days) would put all
-their pairs into one task. Such hot cells are found with a partial aggregate and
-split into salted sub-cells, each ledger row of the cell being copied to every
-sub-cell. However many hot cells there are, all are split; their list is broadcast
-only while it is short.
+Round amounts on popular days crowd a cell, and its work is the product of its payments
+and its deposits. Such hot cells are found with partial aggregates over both sides and
+split into a grid of blocks: each payment is put in one row of the grid and copied to all
+its columns, each deposit in one column and copied to all its rows, so every pair still
+meets exactly once. However many hot cells there are, all are split; their list is
+broadcast only while it is short.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermatch.config import ReconConfig
+from ledgermatch.session import checkpoint_root
 
 CANDIDATE_COLUMNS = (
     "internal_txn_id", "bank_txn_id", "customer_id", "internal_date", "bank_date",
@@ -80,22 +82,45 @@ def within_amount(expected: Column, received: Column, abs_tol: float, rel_tol: f
     return F.abs(received - expected) <= F.greatest(F.lit(abs_tol), F.lit(rel_tol) * expected)
 
 
-def _hot_cells(bank_cells: DataFrame, cfg: ReconConfig) -> DataFrame:
-    """All cells holding more than cfg.hot_cell_rows bank rows, with their salt counts.
+def _hot_cells(left: DataFrame, right: DataFrame, cfg: ReconConfig) -> DataFrame | None:
+    """The cells whose payments x deposits exceed cfg.hot_cell_rows squared, with the number
+    of blocks that either side is split into; None if there are none.
 
-    Counting is a partial aggregate (one row per cell per task before the shuffle).
+    Counting is a partial aggregate of each side (one row per cell per task before the
+    shuffle). The list is stored, since both sides read it.
     """
-    threshold = max(int(cfg.hot_cell_rows), 1)
-    hot = (bank_cells.groupBy("day_cell", "amount_cell").agg(F.count(F.lit(1)).alias("rows"))
-           .where(F.col("rows") > F.lit(threshold))
+    rows = max(int(cfg.hot_cell_rows), 1)
+    counts = [side.groupBy("day_cell", "amount_cell").agg(F.count(F.lit(1)).alias(name))
+              for side, name in ((left, "payments"), (right, "deposits"))]
+    work = F.col("payments").cast("double") * F.col("deposits")
+    checkpoint_root(left.sparkSession)
+    hot = (counts[0].join(counts[1], ["day_cell", "amount_cell"])
+           .where(work > F.lit(float(rows) ** 2))
            .select("day_cell", "amount_cell",
-                   F.ceil(F.col("rows") / F.lit(threshold)).cast("int").alias("salts")))
-    short = hot.limit(_BROADCAST_CELLS + 1).count() <= _BROADCAST_CELLS
-    return F.broadcast(hot) if short else hot
+                   F.ceil(F.col("payments") / rows).cast("int").alias("payment_blocks"),
+                   F.ceil(F.col("deposits") / rows).cast("int").alias("deposit_blocks"))
+           .checkpoint())
+    found = hot.limit(_BROADCAST_CELLS + 1).count()
+    if not found:
+        return None
+    return F.broadcast(hot) if found <= _BROADCAST_CELLS else hot
+
+
+def _in_blocks(side: DataFrame, hot: DataFrame, own: str, other: str) -> DataFrame:
+    """`side` with its place in the grid of blocks of a hot cell (0, 0 in all others): a block of
+    its own side and a copy for each block of the other side.
+
+    A row's own block comes from its place in the stored table, so that equal rows are spread too.
+    """
+    return (side.withColumn("_place", F.monotonically_increasing_id())
+            .join(hot, ["day_cell", "amount_cell"], "left")
+            .withColumn(own, F.coalesce(F.pmod(F.xxhash64("_place"), F.col(f"{own}s")), F.lit(0)).cast("int"))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(f"{other}s"), F.lit(1)) - 1)))
+            .drop("_place", f"{own}s", f"{other}s"))
 
 
 def match_candidates(expected: DataFrame, received: DataFrame,
-                     cfg: ReconConfig = ReconConfig(), split_hot_cells: bool = False,
+                     cfg: ReconConfig = ReconConfig(), split_hot_cells: bool = True,
                      carry_left: tuple[str, ...] = (), carry_right: tuple[str, ...] = (),
                      join_condition: Column | None = None) -> DataFrame:
     """Every (payment, deposit) pair within the day window and amount tolerance.
@@ -105,12 +130,10 @@ def match_candidates(expected: DataFrame, received: DataFrame,
     repeated rows give repeated pairs, ids are not compared. `carry_left` and
     `carry_right` name extra columns passed through from each side.
 
-    With `split_hot_cells`, an extra pass over the deposits' dates and amounts
-    finds crowded cells and spreads them over several tasks (see module doc);
-    use it when `received` is a stored table, so the pass reads two columns.
-    Without it, a crowded cell is left to adaptive execution, which splits
-    oversized join partitions at run time. `join_condition`, over carried
-    columns, is added to the join itself (streams use it to bound their state).
+    Both sides must be stored tables (or checkpoints) unless `split_hot_cells` is off: an
+    extra pass over their dates and amounts finds crowded cells and spreads them over several
+    tasks (see module doc). Streams, which can't be counted, switch it off. `join_condition`,
+    over carried columns, is added to the join itself (streams use it to bound their state).
     """
     days, abs_tol, rel_tol = cfg.match_days, cfg.abs_tol, cfg.rel_tol
     width = 2 * days + 1
@@ -139,19 +162,11 @@ def match_candidates(expected: DataFrame, received: DataFrame,
                      _cell(grid(F.col("received_amount"))).alias("amount_cell")))
 
     keys = ["day_cell", "amount_cell"]
-    if split_hot_cells:
-        hot = _hot_cells(right.select(*keys), cfg)
-        # Salted by place in the stored table, so that equal deposits are spread too.
-        right = (right.withColumn("_place", F.monotonically_increasing_id())
-                 .join(hot, keys, "left")
-                 .withColumn("salt", F.when(F.col("salts").isNull(), F.lit(0)).otherwise(
-                     F.pmod(F.xxhash64("_place"), F.col("salts")).cast("int")))
-                 .drop("salts", "_place"))
-        left = (left.join(hot, keys, "left")
-                .withColumn("salt", F.explode(F.sequence(
-                    F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)))
-                .drop("salts"))
-        keys = keys + ["salt"]
+    hot = _hot_cells(left.select(*keys), right.select(*keys), cfg) if split_hot_cells else None
+    if hot is not None:
+        left = _in_blocks(left, hot, "payment_block", "deposit_block")
+        right = _in_blocks(right, hot, "deposit_block", "payment_block")
+        keys = keys + ["payment_block", "deposit_block"]
 
     if join_condition is None:
         joined = left.join(right, keys, "inner")

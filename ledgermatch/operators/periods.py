@@ -38,18 +38,14 @@ def bank_by_month(bank: DataFrame) -> DataFrame:
                  sum_flags(F.col("is_fraud") == 1).alias("fraud_flagged_count")))
 
 
-def align_periods(left: DataFrame, right: DataFrame, key: str,
-                  null_periods_meet: bool = False) -> DataFrame:
+def align_periods(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Full outer join on `key`, keeping rows of either side. The key is taken
     from whichever side is present; the other side's columns stay NULL.
 
-    By default NULL keys never join, so each side's NULL-key row stays
-    separate; with `null_periods_meet` the undated rows of both sides share one
-    row."""
+    NULL keys never join, so each side's NULL-key row stays separate."""
     l = left.withColumnRenamed(key, "_lk")
     r = right.withColumnRenamed(key, "_rk")
-    on = F.col("_lk").eqNullSafe(F.col("_rk")) if null_periods_meet else F.col("_lk") == F.col("_rk")
-    joined = l.join(r, on, "full")
+    joined = l.join(r, F.col("_lk") == F.col("_rk"), "full")
     return joined.withColumn(key, F.coalesce("_lk", "_rk")).drop("_lk", "_rk")
 
 
@@ -94,7 +90,7 @@ def compare_totals(ledger: DataFrame, ledger_date: str, ledger_amount: str,
     """Rows and totals of both sides per day or month, side by side, with status.
 
     Output: period, ledger_rows, ledger_total, bank_rows, bank_total, recon_status.
-    Undated rows of both sides form a single NULL period.
+    The undated rows of each side form a NULL period of their own.
     """
     def roll(df: DataFrame, date_col: str, amount_col: str, side: str) -> DataFrame:
         key = F.col(date_col).cast("date")
@@ -105,8 +101,7 @@ def compare_totals(ledger: DataFrame, ledger_date: str, ledger_amount: str,
                      exact_sum(amount_col).alias(f"{side}_total")))
 
     both = align_periods(roll(ledger, ledger_date, ledger_amount, "ledger"),
-                         roll(bank, bank_date, bank_amount, "bank"), period,
-                         null_periods_meet=True)
+                         roll(bank, bank_date, bank_amount, "bank"), period)
     return both.select(period, "ledger_rows", "ledger_total", "bank_rows", "bank_total",
                        recon_status(F.col("ledger_total"), F.col("bank_total"), tolerance)
                        .alias("recon_status"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermatch.config import ReconConfig
 from ledgermatch.functions import exact_sum
+from ledgermatch.operators import matching
 
 INTERNAL_MISSING = "INTERNAL_MISSING_IN_BANK"
 BANK_MISSING = "BANK_MISSING_IN_INTERNAL"
@@ -39,6 +41,15 @@ def exception_queue(unmatched_ledger: DataFrame, unmatched_bank: DataFrame) -> D
     return ledger_side.unionByName(bank_side)
 
 
+def open_items(expected: DataFrame, received: DataFrame,
+               cfg: ReconConfig = ReconConfig()) -> DataFrame:
+    """The exception queue of two stored sides, matched here."""
+    best = (matching.best_matches(matching.match_candidates(expected, received, cfg))
+            .select("internal_txn_id", "bank_txn_id").checkpoint())
+    return exception_queue(matching.unmatched_expected(expected, best),
+                           matching.unmatched_received(received, best))
+
+
 def _count_total(df: DataFrame, amount: str, count_name: str, total_name: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(count_name), exact_sum(amount).alias(total_name))
 

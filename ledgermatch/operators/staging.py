@@ -8,8 +8,9 @@ function is a single projection, so it fuses into the scan with no shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.functions import (
@@ -155,20 +156,40 @@ def stage_bank(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _select_where(df: DataFrame, columns: list, keep: Column, fenced: bool) -> DataFrame:
-    """Rows of `df` where `keep` holds, projected to `columns`.
+@dataclass(frozen=True)
+class Selection:
+    """Columns and condition, in SQL, that pick some rows of a staged table."""
 
-    With `fenced`, the columns and the test are computed once, in one pass, and
-    the filter applies to the results: the optimizer cannot move the test below
-    the parsing (where it would parse every tested field a second time, and
-    ahead of any redistribution of the rows). Use it when `df` is computed from
-    raw text; leave it off for a stored staged table, whose filters should reach
-    the Parquet scan.
-    """
-    if not fenced:
-        return df.where(keep).select(*columns)
-    packed = df.select(F.inline(F.array(F.struct(*columns, keep.alias("_keep")))))
-    return packed.where(F.col("_keep")).drop("_keep")
+    columns: tuple[str, ...]
+    condition: str
+
+    def statement(self, table: str) -> str:
+        return f"SELECT {', '.join(self.columns)} FROM {table} WHERE {self.condition}"
+
+    def rows(self, df: DataFrame, fenced: bool, carry: tuple[str, ...]) -> DataFrame:
+        """The picked rows of `df`, with the extra columns `carry`.
+
+        With `fenced`, the columns and the test are computed once, in one pass, and
+        the filter applies to the results: the optimizer cannot move the test below
+        the parsing (where it would parse every tested field a second time, and
+        ahead of any redistribution of the rows). Use it when `df` is computed from
+        raw text; leave it off for a stored staged table, whose filters should reach
+        the Parquet scan.
+        """
+        columns = [F.expr(c) for c in (*self.columns, *carry)]
+        if not fenced:
+            return df.where(self.condition).select(*columns)
+        packed = df.select(F.inline(F.array(F.struct(*columns, F.expr(self.condition).alias("_keep")))))
+        return packed.where(F.col("_keep")).drop("_keep")
+
+
+EXPECTED_PAYMENTS = Selection(
+    ("txn_id", "customer_id", "txn_date", "gross_amount AS expected_amount", "payment_method"),
+    "transaction_status = 'Completed' AND txn_date IS NOT NULL AND gross_amount > 0")
+RECEIVED_DEPOSITS = Selection(
+    ("txn_id", "CAST(txn_ts AS DATE) AS bank_date", "sender_account", "receiver_account",
+     "amount AS received_amount", "transaction_type", "is_fraud"),
+    "txn_ts IS NOT NULL AND amount > 0")
 
 
 def expected_payments(ledger: DataFrame, fenced: bool = False,
@@ -177,12 +198,7 @@ def expected_payments(ledger: DataFrame, fenced: bool = False,
 
     NULL ids and repeated rows stay in. `carry` names extra columns to keep.
     """
-    keep = ((F.col("transaction_status") == "Completed") & F.col("txn_date").isNotNull()
-            & F.col("gross_amount").isNotNull() & (F.col("gross_amount") > 0))
-    columns = [F.col("txn_id"), F.col("customer_id"), F.col("txn_date"),
-               F.col("gross_amount").alias("expected_amount"), F.col("payment_method"),
-               *[F.col(c) for c in carry]]
-    return _select_where(ledger, columns, keep, fenced)
+    return EXPECTED_PAYMENTS.rows(ledger, fenced, carry)
 
 
 def received_deposits(bank: DataFrame, fenced: bool = False,
@@ -192,9 +208,4 @@ def received_deposits(bank: DataFrame, fenced: bool = False,
     Transaction type and fraud label do not filter. `carry` names extra columns
     to keep.
     """
-    keep = F.col("txn_ts").isNotNull() & F.col("amount").isNotNull() & (F.col("amount") > 0)
-    columns = [F.col("txn_id"), F.col("txn_ts").cast("date").alias("bank_date"),
-               F.col("sender_account"), F.col("receiver_account"),
-               F.col("amount").alias("received_amount"), F.col("transaction_type"),
-               F.col("is_fraud"), *[F.col(c) for c in carry]]
-    return _select_where(bank, columns, keep, fenced)
+    return RECEIVED_DEPOSITS.rows(bank, fenced, carry)

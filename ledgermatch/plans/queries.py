@@ -9,13 +9,14 @@ ledgermatch.session.output_root) and return what was published.
 from __future__ import annotations
 
 import hashlib
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.config import ReconConfig
-from ledgermatch.operators import (approx, feedfiles, graph, insights, matching, model, onetoone,
-                                   periods, quality, queue, risk, staging)
+from ledgermatch.operators import (accounts, approx, feedfiles, graph, history, insights, matching, model,
+                                   onetoone, partial, periods, quality, queue, risk, staging)
 from ledgermatch.plans import jobs
 from ledgermatch.session import checkpoint_root, output_root
 from ledgermatch.sources import feeds
@@ -142,10 +143,14 @@ def preview_bank_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- matching
 
+def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Expected payments and received deposits, each parsed once and stored for matching."""
+    return _stored(expected_payments(spark, data_dir)), _stored(received_deposits(spark, data_dir))
+
+
 def match_candidates_frame(spark: SparkSession, data_dir: str,
                            cfg: ReconConfig = DEFAULTS) -> DataFrame:
-    return matching.match_candidates(expected_payments(spark, data_dir),
-                                     received_deposits(spark, data_dir), cfg)
+    return matching.match_candidates(*_sides(spark, data_dir), cfg)
 
 
 def match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,14 +177,16 @@ def best_matches_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_ledger_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected payments whose id won no match."""
-    return matching.unmatched_expected(expected_payments(spark, data_dir),
-                                       best_matches_frame(spark, data_dir))
+    expected, received = _sides(spark, data_dir)
+    return matching.unmatched_expected(
+        expected, matching.best_matches(matching.match_candidates(expected, received)))
 
 
 def unmatched_bank_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Received deposits whose id won no match."""
-    return matching.unmatched_received(received_deposits(spark, data_dir),
-                                       best_matches_frame(spark, data_dir))
+    expected, received = _sides(spark, data_dir)
+    return matching.unmatched_received(
+        received, matching.best_matches(matching.match_candidates(expected, received)))
 
 
 def reconciliation_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,8 +350,9 @@ def match_gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month: expected payments, matched ones and the matched share."""
-    return insights.monthly_match_rate(expected_payments(spark, data_dir),
-                                       best_matches_frame(spark, data_dir))
+    expected, received = _sides(spark, data_dir)
+    return insights.monthly_match_rate(
+        expected, matching.best_matches(matching.match_candidates(expected, received)))
 
 
 def daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,15 +369,11 @@ def possible_double_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs, matched ids and unmatched rows over a grid of match settings."""
-    return insights.match_parameter_sweep(expected_payments(spark, data_dir),
-                                          received_deposits(spark, data_dir))
+    return insights.match_parameter_sweep(*_sides(spark, data_dir))
 
 
 def _queue_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    best = _stored(best_matches_frame(spark, data_dir).select("internal_txn_id", "bank_txn_id"))
-    return queue.exception_queue(
-        matching.unmatched_expected(expected_payments(spark, data_dir), best),
-        matching.unmatched_received(received_deposits(spark, data_dir), best))
+    return queue.open_items(*_sides(spark, data_dir))
 
 
 def exception_aging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -455,6 +459,56 @@ def shared_device_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.shared_device_clusters(staged_bank_frame(spark, data_dir))
 
 
+# ---------------------------------------------------------------- borrowers and history
+
+def _ledger_lines(spark: SparkSession, data_dir: str, keep: tuple[str, ...]) -> DataFrame:
+    """The staged ledger with each delivered line once."""
+    return staging.stage_ledger(feedfiles.distinct_lines(_ledger(spark, data_dir)), keep=keep)
+
+
+def _bank_lines(spark: SparkSession, data_dir: str, keep: tuple[str, ...]) -> DataFrame:
+    """The staged bank feed with each delivered line once."""
+    return staging.stage_bank(feedfiles.distinct_lines(_bank(spark, data_dir)), keep=keep)
+
+
+def partial_payment_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments settled by two or three counter deposits of the same borrower."""
+    lines = _ledger_lines(spark, data_dir, feedfiles.LINE_KEY)
+    expected = staging.expected_payments(lines, fenced=True, carry=feedfiles.LINE_KEY)
+    return partial.partial_payments(_stored(expected), feeds.read_table(spark, data_dir, "counter_deposits", False))
+
+
+def borrower_account_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The borrower that each sending bank account most likely belongs to."""
+    return accounts.account_links(
+        staging.expected_payments(_ledger_lines(spark, data_dir, ()), fenced=True),
+        staging.received_deposits(_bank_lines(spark, data_dir, ()), fenced=True))
+
+
+def exception_queue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exceptions opened and resolved between mid-December 2024 and the end of January 2025."""
+    keep = ("loaded_at",)
+    expected = _stored(staging.expected_payments(_ledger_lines(spark, data_dir, keep), fenced=True, carry=keep))
+    received = _stored(staging.received_deposits(_bank_lines(spark, data_dir, keep), fenced=True, carry=keep))
+    return history.queue_changes(expected, received, datetime(2024, 12, 15), datetime(2025, 1, 31))
+
+
+def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals and status at the close on the 6th, and with all late lines."""
+    keep = ("loaded_at",)
+    return history.month_restatement(_ledger_lines(spark, data_dir, keep), _bank_lines(spark, data_dir, keep), tolerance=DEFAULTS.monthly_tol)
+
+
+def fraud_alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sender's risky lines grouped into cases with gaps of at most a day."""
+    return insights.fraud_alert_cases(risk.score_risk(_bank_lines(spark, data_dir, ()), DEFAULTS))
+
+
+def skipped_payment_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months without payment of borrowers who had been paying, to December 2024."""
+    return insights.skipped_payment_months(expected_payments(spark, data_dir))
+
+
 # ---------------------------------------------------------------- delivered files
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -56,12 +57,17 @@ def output_root(spark: SparkSession) -> str:
 
     Taken from spark.ledgermatch.outputRoot, else a folder inside the session's
     warehouse directory (spark.sql.warehouse.dir), which is where a cluster keeps
-    its managed tables.
+    its managed tables. Raises on a cluster where neither is set: the default
+    warehouse is a folder on the Spark driver's own disk.
     """
     root = spark.conf.get(OUTPUT_ROOT_CONF, None)
     if root:
         return root.rstrip("/")
-    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/ledgermatch"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    default = f"file:{os.getcwd()}/spark-warehouse"
+    if warehouse == default and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {OUTPUT_ROOT_CONF} or spark.sql.warehouse.dir to a shared folder")
+    root = f"{warehouse}/ledgermatch"
     if _can_create(spark, root):
         return root
     # A warehouse folder this job cannot write to: fall back to the shared

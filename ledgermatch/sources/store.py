@@ -18,7 +18,9 @@ recomputes the rest in its own folder. Nothing is ever deleted or overwritten.
 from __future__ import annotations
 
 import hashlib
+import importlib
 import json
+import pkgutil
 import uuid
 from datetime import datetime, timezone
 
@@ -77,9 +79,19 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def code_version(packages: tuple[str, ...] = ("ledgermatch.functions", "ledgermatch.operators", "ledgermatch.plans")) -> str:
+    """Hash of the source of the modules that compute stored results."""
+    digest = hashlib.sha256()
+    for package in packages:
+        for module in sorted(pkgutil.iter_modules(importlib.import_module(package).__path__), key=lambda m: m.name):
+            found = module.module_finder.find_spec(f"{package}.{module.name}")
+            digest.update((found.loader.get_source(f"{package}.{module.name}") or "").encode())
+    return digest.hexdigest()
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str], settings: object) -> str:
-    """Hash of the input files (name, size, modification time) and the settings."""
-    parts = [repr(settings)]
+    """Hash of the code, the settings and the input files (name, size, modification time)."""
+    parts = [code_version(), repr(settings)]
     for p in paths:
         fs, jpath = _jvm_fs(spark, p)
         it = fs.listFiles(jpath, True)

@@ -1,5 +1,7 @@
 """Publishing, restart after a stop, exports and the catalog."""
 
+import csv
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from ledgermatch.plans import jobs
 from ledgermatch.sources import csvio, feeds
 from ledgermatch.sources.feeds import MissingColumnsError
 from ledgermatch.sources.store import OutputStore
+from tests import golden
 from tests.compare import same_multiset
 from tests.conftest import data_dir
 
@@ -79,3 +82,26 @@ def test_catalog_registration(spark, scratch_dir):
     assert spark.table("mart.internal_expected").count() == spark.table(
         "stg.dirty_clean").where(F.col("transaction_status") == "Completed").where(
         F.col("txn_date").isNotNull() & (F.col("gross_amount") > 0)).count()
+
+
+def _write_csv(folder, name, columns, rows):
+    folder.mkdir(exist_ok=True)
+    with open(folder / name, "w", newline="") as out:
+        csv.writer(out, quoting=csv.QUOTE_ALL).writerows([columns, *rows])
+
+
+def test_job_from_csv_files(spark, tmp_path):
+    ledger, bank = tmp_path / "ledger", tmp_path / "bank"
+    for part in (0, 1):
+        _write_csv(ledger, f"{part}.csv", feeds.LEDGER_COLUMNS, golden.LEDGER_ROWS[part::2])
+        _write_csv(bank, f"{part}.csv", feeds.BANK_COLUMNS, golden.BANK_ROWS[part::2])
+    store = OutputStore(spark, str(tmp_path / "out"))
+    result = jobs.run_from_csv(spark, str(ledger), str(bank), store)
+    assert same_multiset(result.tables["raw.dirty"], golden.ledger_frame(spark))
+    assert same_multiset(result.tables["raw.fraud"], golden.bank_frame(spark))
+    assert tuple(result.tables["mart.recon_kpis"].first()) == pytest.approx((7, 2070, 9, 4196.01, 5, 1600, 1612, 2, 270, 5, 2635.01))
+    # A later file without a required column fails the run and leaves the outputs as they were.
+    _write_csv(bank, "2.csv", feeds.BANK_COLUMNS[:-1], [row[:-1] for row in golden.BANK_ROWS])
+    with pytest.raises(Exception, match="(?i)header|column"):
+        jobs.run_from_csv(spark, str(ledger), str(bank), store)
+    assert store.latest_manifest()["run_id"] == result.manifest["run_id"]

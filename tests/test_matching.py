@@ -3,6 +3,7 @@
 import random
 from datetime import date, timedelta
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -49,18 +50,19 @@ def test_bucketed_join_equals_brute_force(spark, seed, days, a, r):
     assert got == _brute(left, right, days, a, r)
 
 
-def test_hot_cells_are_split_without_changing_pairs(spark):
+@pytest.mark.parametrize("payments, deposits", [(30, 90), (120, 2), (3, 100)])
+def test_hot_cells_are_split_without_changing_pairs(spark, payments, deposits):
     rng = random.Random(3)
-    left = [(f"L{i}", date(2024, 1, 1), 200.0) for i in range(30)]
+    left = [(f"L{i}", date(2024, 1, 1), 200.0) for i in range(payments)] + _random_side(rng, 9, "Y")
     right = [(f"R{i}", date(2024, 1, 1) + timedelta(days=rng.randint(0, 2)), 200.0)
-             for i in range(90)] + _random_side(rng, 20, "X")
-    e, b = _frames(spark, left, right)
-    split = ReconConfig(hot_cell_rows=10)
-    joined = matching.match_candidates(e, b, split, split_hot_cells=True)
+             for i in range(deposits)] + _random_side(rng, 20, "X")
+    e, b = (side.checkpoint() for side in _frames(spark, left, right))
+    joined = matching.match_candidates(e, b, ReconConfig(hot_cell_rows=10))
     got = sorted((x.internal_txn_id, x.bank_txn_id) for x in joined.collect())
     assert got == _brute(left, right, 3, 1.0, 0.01)
     plan = joined._jdf.queryExecution().executedPlan().toString()
-    assert "salt" in plan
+    assert "payment_block" in plan
+    assert "payment_block" not in matching.match_candidates(e, b)._jdf.queryExecution().toString()
 
 
 def test_parameter_sweep_counts(spark):
