@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermatch.llm import shared, text, vectors
+from ledgermatch.llm import repeats, shared, text, vectors
 from ledgermatch.llm.tokens import gather
 
 SIMILARITY_PERCENT = 75
@@ -119,11 +119,13 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT, bands: i
     signed = docs.mapInArrow(_signer(bands), "doc_id long, n_shingles long, set_1 long, set_2 long, bands array<long>").checkpoint()
 
     same = ["n_shingles", "set_1", "set_2"]
-    classes = signed.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("class_id"), F.first("bands").alias("bands")).checkpoint()
-    buckets = classes.select(F.explode("bands").alias("band"), F.col("class_id").alias("node"))
+    classes = signed.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies")).checkpoint()
+    later = signed.join(classes.where("copies > 1"), same).where("doc_id <> class_id").select("doc_id").checkpoint()
+    firsts = shared.keep_matching(signed.where("n_shingles > 0"), later, "doc_id", "left_anti")
+    buckets = repeats.repeated_keys(firsts.select(F.col("doc_id").alias("node"), F.lit(0).alias("size"), F.col("bands").alias("keys")))
+    buckets = buckets.select(F.col("key").alias("band"), "node").checkpoint()
     # A leader drawn by hash differs from band to band, so one odd document leads few buckets.
-    leaders = (buckets.groupBy("band").agg(F.min_by("node", F.xxhash64("band", "node")).alias("leader"), F.count("*").alias("size"))
-               .where("size > 1").select("band", "leader"))
+    leaders = buckets.groupBy("band").agg(F.min_by("node", F.xxhash64("band", "node")).alias("leader"))
     shared_buckets = buckets.join(leaders, "band").checkpoint()
     tried = (shared_buckets.where("node <> leader").groupBy("node", "leader").count()
              .groupBy("node").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))

@@ -1,7 +1,8 @@
 """Credentials in texts: a random forest sorts real secrets from look-alikes.
 
 Candidates are unbroken runs of at least 16 characters of the kind that keys and tokens are
-made of, with a digit among them. The forest sees a candidate's length, how its characters
+made of, with a digit among them, and whatever is assigned to the name of a credential, of any
+length and kind. The forest sees a candidate's length, how its characters
 change kind, how much of it is made of dictionary words, the path of its document and the
 words next to it. It learns from labelled findings. All steps are DataFrame operations.
 """
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 
 from ledgermatch.llm import shared
 
-CANDIDATE = r"(?<![A-Za-z0-9_+/=\-])(?=[A-Za-z_+/=\-]*+[0-9])[A-Za-z0-9_+/=\-]{16,}+"
 CONTEXT_CHARS = 60
 DICTIONARY_WORDS = 300
 REPORT_FROM = 0.5
@@ -28,6 +28,13 @@ CREDENTIAL_WORDS = "token|secret|password|passwd|pwd|api[_-]?key|apikey|access[_
 IDENTIFIER_WORDS = "commit|sha1|sha256|md5|checksum|digest|hash|uuid|guid|revision|etag|isbn|order|invoice|phone|card|account|version"
 EXAMPLE_PATHS = "test|example|sample|mock|fixture|doc"
 
+# An assigned value ends at its closing quote or, without quotes, at white space or a separator.
+# The cheap looks back come first, as they are tried at every character. `=` only pads a token's end.
+_ASSIGNED = (r"(?<=[:=\s\"'])(?<=[:=][\s\"']{0,4})" + rf"(?<=(?i:{CREDENTIAL_WORDS})[\"']?\s{{0,3}}[:=]\s{{0,3}}[\"']?)"
+             + r"(?:(?<=[\"'])[^\"'\n]++|[^\s\"'<>,;&]++)")
+_TOKEN = r"(?<![A-Za-z0-9_+/\-])(?=[A-Za-z_+/\-]*+[0-9])[A-Za-z0-9_+/\-]{16,}+={0,2}"
+CANDIDATE = f"{_ASSIGNED}|{_TOKEN}"
+
 
 def _count(value: Column, pattern: str) -> Column:
     return F.regexp_count(value, F.lit(pattern)).cast("double")
@@ -77,9 +84,15 @@ def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     long_word = F.concat(pick(1, "internationalization", "configurationManager", "responsibilities", "documentation-page"), F.substring(digits, 1, 2))
     uuid = F.concat_ws("-", F.substring(digest, 1, 8), F.substring(digest, 9, 4), F.substring(digest, 13, 4), F.substring(digest, 17, 4), F.substring(digest, 21, 12))
     secret = F.pmod(n, F.lit(2)) == 0
-    kind = F.pmod(F.floor(n / 2), F.lit(6))
-    value = (F.when(secret & (kind < 3), F.substring(digest, 1, 40)).when(secret & (kind == 3), F.substring(mixed, 1, 40))
-             .when(secret & (kind == 4), F.concat(pick(2, "key_live_", "pat_", "AK"), F.substring(mixed, 1, 24))).when(secret, F.substring(mixed, 1, 20))
+    kind = F.pmod(F.floor(n / 2), F.lit(10))
+    letters = F.translate(digest, "0123456789abcdef", "aeiousrtnlmdpchb")
+    phrase = F.concat(F.substring(letters, 1, 5), *[F.initcap(F.substring(letters, at, 5)) for at in (6, 11, 16)])
+    short = F.initcap(F.concat(F.substring(letters, 1, 4), F.substring(mixed, 1, 4), pick(10, "1", "7!", "#3", "")))
+    no_value = pick(11, "required", "your", "none", "null", "true", "the", "optional", "string", "expired", "missing", "is", "and", "not")
+    stand_in = pick(12, "${TOKEN}", "$SECRET", "{{ password }}", "********", "xxxxxxxx", "%s", "os.environ", "get_token()", "settings.SECRET")
+    value = (F.when(secret & (kind < 3), F.substring(digest, 1, 40)).when(secret & (kind == 3), F.base64(F.unhex(F.substring(digest, 1, 32))))
+             .when(secret & (kind == 4), F.concat(pick(2, "key_live_", "pat_", "AK"), F.substring(mixed, 1, 24))).when(secret & (kind == 5), F.substring(mixed, 1, 20))
+             .when(secret & (kind < 8), short).when(secret, phrase).when(kind.isin(6, 7), no_value).when(kind > 7, stand_in)
              .when(kind == 0, F.substring(digest, 1, 40)).when(kind == 1, uuid).when(kind == 2, F.substring(digits, 1, 16))
              .when(kind == 3, long_word).when(kind == 4, F.concat(F.lit("/assets/img/"), F.substring(digits, 1, 8))).otherwise(F.repeat(F.lit("x1"), 12)))
     name = pick(3, "token", "secret", "password", "api_key", "access_key", "auth token", "client secret")
@@ -87,7 +100,7 @@ def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     before = (F.when(secret, F.concat(filler, name, pick(5, ' = "', "=", ": ", ' : "', " = '", " ")))
               .when(kind == 0, F.concat(filler, pick(6, "commit ", "sha1: ", "checksum = ", "digest=", "revision ")))
               .when(kind == 2, F.concat(filler, pick(7, "card ", "order ", "phone ", "the ", "account = ")))
-              .when(kind == 5, F.concat(name, F.lit(" = "))).otherwise(filler))
+              .when(kind >= 5, F.concat(filler, name, pick(5, ' = "', "=", ": ", ' : "', " = '", " = "))).otherwise(filler))
     return spark.range(rows).select(value.alias("value"), before.alias("before"), pick(8, '" and', " then", "", "\n").alias("after"),
                                     pick(9, "src0", "config/app", "pages/docs", "tests/unit").alias("path"), secret.cast("double").alias("is_secret"))
 

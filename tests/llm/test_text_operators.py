@@ -154,6 +154,20 @@ def test_secrets_are_found_and_masked(spark):
     assert masked[2] == 'set token = "[secret]" and go' and masked[3] == texts[3] and masked[0] is None
 
 
+def test_secrets_in_the_forms_they_leak_in(spark):
+    # Made-up credentials, and texts that only speak of some.
+    key = "3f9a0c4be81d77a2650fbb1c9e44d0a7c2b8e913"
+    leaks = {f"API_KEY={key}": key, f"get https://x.org/a?access_token={key}&b=1": key, 'password = "S3cr3tPass1"': "S3cr3tPass1",
+             "password: correctHorseBatteryStaple": "correctHorseBatteryStaple", f'"client_secret": "{key[:22]}==", "a": 1': key[:22] + "==", "line\nDB_PWD='k9#Lm2!q'": "k9#Lm2!q"}
+    harmless = [f"commit={key}", "the token: required", "password = ${TOKEN}", "Author: Jane", "auth: none", "a secret is", "sha256: " + key]
+    texts = [*leaks, *harmless]
+    docs = frame(spark, dict(enumerate(texts)))
+    found = secrets.scan(docs)
+    assert {texts[r.doc_id]: r.value for r in found.collect()} == leaks
+    masked = {r.doc_id: r.text for r in secrets.mask(docs, found).collect()}
+    assert masked == {i: t.replace(leaks.get(t, "\0"), "[secret]") for i, t in enumerate(texts)}
+
+
 @pytest.mark.parametrize("run", [neardup.near_duplicates, lines.duplicate_lines, passages.repeated_passages, secrets.scan])
 def test_empty_tables(spark, run):
     assert run(frame(spark, {0: "x"}).limit(0)).count() == 0
