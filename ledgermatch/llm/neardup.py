@@ -123,14 +123,14 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT, bands: i
     later = signed.join(classes.where("copies > 1"), same).where("doc_id <> class_id").select("doc_id").checkpoint()
     firsts = shared.keep_matching(signed.where("n_shingles > 0"), later, "doc_id", "left_anti")
     buckets = repeats.repeated_keys(firsts.select(F.col("doc_id").alias("node"), F.lit(0).alias("size"), F.col("bands").alias("keys")))
-    buckets = buckets.select(F.col("key").alias("band"), "node").checkpoint()
+    buckets = shared.stored(buckets.select(F.col("key").alias("band"), "node"))
     # A leader drawn by hash differs from band to band, so one odd document leads few buckets.
     leaders = buckets.groupBy("band").agg(F.min_by("node", F.xxhash64("band", "node")).alias("leader"))
     shared_buckets = buckets.join(leaders, "band").checkpoint()
     tried = (shared_buckets.where("node <> leader").groupBy("node", "leader").count()
              .groupBy("node").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
              .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct().checkpoint())
-    links = confirm_links(docs, tried, percent).checkpoint()
+    links = shared.stored(confirm_links(docs, tried, percent))
     links = links.unionByName(_open_links(docs, shared_buckets, links, tried, percent)).checkpoint()
 
     joined = shared.components(links)

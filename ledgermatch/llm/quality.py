@@ -94,7 +94,8 @@ def score(docs: DataFrame, labels: DataFrame, host: str = "source", path: str =
     not count for its site. Documents without a label are scored like all others. An empty
     table gives an empty result.
     """
-    shared.prepare(docs.sparkSession)
+    # The features of a text take several times its size, so batches are small.
+    shared.prepare(docs.sparkSession, shared.BATCH_BYTES // 4)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                        F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"))
     weights, intercept, base = train(docs, labels)
