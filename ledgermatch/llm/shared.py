@@ -19,16 +19,6 @@ def prepare(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(batch_bytes))
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """A checkpoint of `rows`, after which the shuffle files behind it can go. Spark deletes
-    those of unreachable frames when its driver collects garbage, which an idle heap puts off
-    for half an hour while the executors' disks fill up."""
-    result = rows.checkpoint()
-    del rows
-    result.sparkSession.sparkContext._jvm.System.gc()
-    return result
-
-
 def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
