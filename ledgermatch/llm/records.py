@@ -36,6 +36,13 @@ def frame(payload: bytes) -> bytes:
     return b"".join([size, struct.pack("<I", masked(zlib.crc32(size))), payload, struct.pack("<I", masked(zlib.crc32(payload)))])
 
 
+def id_bytes(ids: np.ndarray) -> bytes:
+    """Token ids as the files hold them, two bytes each; raises ValueError where one does not fit."""
+    if ids.max(initial=0) > 0xFFFF:
+        raise ValueError(f"token id {ids.max()} does not fit two bytes")
+    return ids.astype("<u2").tobytes()
+
+
 def read_record(stream) -> bytes | None:
     """The next record's payload, or None at the end; raises ValueError on damaged data."""
     head = stream.read(_HEAD.size)
@@ -91,7 +98,7 @@ def write_records(docs: DataFrame, tokenizer: str, folder: str) -> DataFrame:
             for doc, ids in zip(batch["doc_id"].to_pylist(), encoder.documents(batch["text"])):
                 if out is None:
                     out, first = _FileWriter(name), doc
-                out.add(struct.pack("<q", doc) + ids.astype("<u2").tobytes())
+                out.add(struct.pack("<q", doc) + id_bytes(ids))
                 records, tokens = records + 1, tokens + len(ids)
         if out is not None:
             out.close()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +11,9 @@ from ledgermatch.session import checkpoint_root
 # A column of this many longs takes well under 100 MB as a broadcast hash table.
 BROADCAST_ROWS = 1_000_000
 BATCH_BYTES = 16 << 20
+# The number of a line or word over all documents is its document's times PLACES, plus its place there.
+PLACE_BITS = 24
+PLACES = 1 << PLACE_BITS
 
 
 def prepare(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> None:
@@ -60,3 +64,9 @@ def components(links: DataFrame) -> DataFrame:
                  .select("node", F.coalesce("root", "parent").alias("parent")))
     return label.select("node", F.col("parent").alias("component"))
 
+
+def place_numbers(documents: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """One number for a document and a place in it. Raises where two could get the same."""
+    if places.max(initial=0) >= PLACES or not np.isin(documents >> 63 - PLACE_BITS, (0, -1)).all():
+        raise ValueError(f"a document has over {PLACES} places, or its doc_id does not lie within 2 ** {63 - PLACE_BITS} of zero")
+    return documents * PLACES + places
