@@ -73,3 +73,81 @@ def test_file_validation(spark, declared, status):
     files = spark.createDataFrame([(1, "f.csv", "bank", declared)], "file_id long, file_name string, feed string, declared_rows long")
     lines = spark.createDataFrame([(1, 2), (1, 3), (1, 3)], "file_id long, line_no long")
     same(feedfiles.feed_file_validation(files, lines.limit(0), lines), [(1, "bank", "f.csv", declared, 2, 1, status)])
+
+
+MATCHES = "internal_txn_id string, bank_txn_id string, expected_amount double, received_amount double, abs_day_diff int, abs_amount_diff double"
+
+
+def test_multi_claimed_deposits_and_gaps(spark):
+    matches = spark.createDataFrame([("T1", "B1", 10.0, 10.0, 0, 0.0), ("T2", "B1", 11.0, 10.0, 0, 1.0), ("T3", "B2", 300.0, 302.0, 2, 2.0),
+                                     ("T4", None, 5.0, 5.0, 0, 0.0), (None, None, 6.0, 6.0, 0, 0.0)], MATCHES)
+    same(insights.multi_claimed_deposits(matches), [("B1", 2, 21.0, 10.0)])
+    same(insights.match_gap_distribution(matches), [(0, "exact", 3, 21.0), (0, "cents", 1, 11.0), (2, "dollars", 1, 300.0)])
+
+
+def test_monthly_match_rate(spark):
+    expected = spark.createDataFrame([("T1", DAY, 10.0), ("T1", DAY, 20.0), ("T2", DAY, 30.0), (None, DAY, 40.0), ("T3", date(2024, 2, 1), 5.0)],
+                                     "txn_id string, txn_date date, expected_amount double")
+    matches = spark.createDataFrame([("T1", "B1", 10.0, 10.0, 0, 0.0), (None, "B2", 40.0, 40.0, 0, 0.0)], MATCHES)
+    same(insights.monthly_match_rate(expected, matches), [(date(2024, 1, 1), 4, 2, 100.0, 30.0, 0.5), (date(2024, 2, 1), 1, 0, 5.0, None, 0.0)])
+
+
+def test_receiving_accounts(spark):
+    received = spark.createDataFrame([("R1", DAY, 30.0, 1), ("R1", DAY, 30.0, None), ("R1", date(2024, 1, 11), 20.0, 0), (None, DAY, 20.0, 1)],
+                                     "receiver_account string, bank_date date, received_amount double, is_fraud int")
+    same(insights.receiver_daily_totals(received), [("R1", DAY, 2, 60.0, 1), ("R1", date(2024, 1, 11), 1, 20.0, 0), (None, DAY, 1, 20.0, 1)])
+    january = date(2024, 1, 1)
+    same(insights.collection_account_concentration(received), [(january, "R1", 3, 80.0, 0.75, 0.8), (january, None, 1, 20.0, 0.25, 0.2)])
+
+
+def test_weeks_start_on_monday(spark):
+    queue = spark.createDataFrame([("X", date(2024, 1, 8), 1.0), ("X", date(2024, 1, 14), 2.0), ("X", date(2024, 1, 15), 4.0), ("Y", date(2024, 1, 14), None)],
+                                  "exception_type string, event_date date, amount double")
+    same(insights.unmatched_trend_by_week(queue), [(date(2024, 1, 8), "X", 2, 3.0), (date(2024, 1, 15), "X", 1, 4.0), (date(2024, 1, 8), "Y", 1, None)])
+
+
+def test_payment_method_mix(spark):
+    ledger = spark.createDataFrame([(DAY, "Cash", "completed", 5.0), (DAY, "Cash", "completed", None), (DAY, "Cash", "failed", 1.0), (None, None, None, 2.0)],
+                                   "txn_date date, payment_method string, transaction_status string, gross_amount double")
+    january = date(2024, 1, 1)
+    same(insights.payment_method_mix_by_month(ledger), [(january, "Cash", "completed", 2, 5.0), (january, "Cash", "failed", 1, 1.0), (None, None, None, 1, 2.0)])
+
+
+def test_risk_reports(spark):
+    at = datetime(2024, 1, 10, 9)
+    flags = spark.createDataFrame([("High", at, 1, 10.0, 1, 1, 1, 0, 0), ("High", at, 0, 20.0, 1, 1, 1, 0, 0), ("Low", at, None, 5.0, 1, 0, 0, 0, 0), ("Low", None, None, None, 0, 0, 0, 1, 0)],
+                                  "risk_tier string, txn_ts timestamp_ntz, is_fraud int, amount double, rule_high_amount int, rule_high_velocity int, "
+                                  "rule_geo_anomaly int, rule_spend_deviation int, rule_rapid_repeat int")
+    same(insights.risk_tier_by_month(flags), [(date(2024, 1, 1), "High", 2, 1, 30.0), (date(2024, 1, 1), "Low", 1, 0, 5.0), (None, "Low", 1, 0, None)])
+    same(insights.rule_hit_rates(flags), [("high_amount", 3, 2, 1, 0.5), ("high_velocity", 2, 2, 1, 0.5), ("geo_anomaly", 2, 2, 1, 0.5),
+                                          ("spend_deviation", 1, 0, 0, None), ("rapid_repeat", 0, 0, 0, None)])
+    same(insights.risk_tier_vs_label(flags), [("High", 1, 1), ("High", 0, 1), ("Low", None, 2)])
+
+
+def test_fraud_rate_by_segment(spark):
+    bank = spark.createDataFrame([("food", None, 1), ("food", "web", 0), (None, "web", None)], "merchant_category string, payment_channel string, is_fraud int")
+    same(insights.fraud_rate_by_segment(bank, ("merchant_category", "payment_channel")), [
+        ("merchant_category", "food", 2, 2, 1, 0.5), ("merchant_category", None, 1, 0, 0, None),
+        ("payment_channel", "web", 2, 1, 0, 0.0), ("payment_channel", None, 1, 1, 1, 1.0)])
+
+
+def test_threshold_tuning(spark):
+    bank = spark.createDataFrame([(10.0, 1.0, 1), (6.0, 9.0, 1), (5.0, 9.0, 0), (99.0, 1.0, None)], "amount double, wait double, is_fraud int")
+    grids = (("amount", "amount", ">=", (5.0, 6.0, 10.0)), ("wait", "wait", "<=", (0.5, 0.7)))
+    # From 6 on the rule finds both frauds and nothing else; no wait is short enough, so the smaller threshold wins.
+    same(insights.rule_threshold_tuning(bank, grids), [("amount", 6.0, 1.0, 2), ("wait", 0.5, 0.0, 0)])
+
+
+def test_late_lines_and_quarantine(spark):
+    from tests import golden
+
+    placed = lambda frame, file: frame.selectExpr("*", f"{file}L AS file_id", "monotonically_increasing_id() AS line_no", "timestamp_ntz'2024-01-14 01:00:00' AS loaded_at").checkpoint()
+    ledger, bank = placed(golden.ledger_frame(spark).limit(4), 1), placed(golden.bank_frame(spark).where("transaction_id IN ('B1', 'B2', 'B9')"), 2)
+    # Dated the 10th, 10th, 11th and 20th of January; B9 has no date.
+    same(feedfiles.late_arrivals(ledger.unionByName(ledger), bank), [("ledger", date(2024, 1, 1), 4, 2, 4), ("bank", date(2024, 1, 1), 2, 1, 4)])
+
+    clean, bad = feedfiles.quarantine_bank_lines(bank.unionByName(bank))
+    assert clean.count() + bad.count() == 3
+    assert [r["transaction_id"] for r in bad.collect()] == ["B9"]
+    clean, bad = feedfiles.quarantine_ledger_lines(ledger.unionByName(ledger))
+    assert clean.count() == 3 and [(r["Transaction_ID"], len(r["reasons"])) for r in bad.collect()] == [(None, 1)]
