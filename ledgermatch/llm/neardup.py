@@ -33,40 +33,41 @@ COMPARED_AT_ONCE = 1 << 20
 Choice = Callable[[vectors.Arrays, vectors.Arrays, int, np.ndarray], np.ndarray]
 
 
+def _sets_of_rows(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """(rows, set sizes, shingles of all sets, start of each set) of the texts with words, block by block."""
+    for first, words, bounds in text.word_blocks(column):
+        found = [text.shingle_set(words[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+        sizes = np.array([len(x) for x in found])
+        filled = np.flatnonzero(sizes)
+        if len(filled):
+            yield first + filled, sizes[filled], np.concatenate(found), np.cumsum(sizes[filled]) - sizes[filled]
+
+
+def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        summary = np.zeros((3, len(batch)), np.uint64)
+        for rows, sizes, values, starts in _sets_of_rows(batch["text"]):
+            summary[:, rows] = sizes, np.add.reduceat(values, starts), np.add.reduceat(text.mix(values), starts)
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], *[pa.array(x.view(np.int64)) for x in summary]], ["doc_id", "n_shingles", "set_1", "set_2"])
+
+
 def _signer(bands: int):
     factors = np.random.default_rng(7).integers(1, 1 << 63, (bands, PERMUTATIONS_PER_BAND), dtype=np.uint64) | np.uint64(1)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = np.zeros(len(batch), np.int64)
-            sets = np.zeros((len(batch), 2), np.uint64)
-            keys = np.zeros((len(batch), bands), np.uint64)
-            for first, words, bounds in text.word_blocks(batch["text"]):
-                found = [text.shingle_set(words[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
-                lengths = np.array([len(x) for x in found])
-                rows = first + np.flatnonzero(lengths)
-                if not len(rows):
-                    continue
-                values = np.concatenate(found)
-                starts = np.concatenate([[0], np.cumsum(lengths[lengths > 0])[:-1]])
-                sizes[rows] = lengths[lengths > 0]
-                sets[rows, 0] = np.add.reduceat(values, starts)
-                sets[rows, 1] = np.add.reduceat(text.mix(values), starts)
+            for rows, sizes, values, starts in _sets_of_rows(batch["text"]):
+                keys = np.empty((len(rows), bands), np.uint64)
                 for band in range(bands):
                     key = np.full(len(rows), band + 1, np.uint64)
                     for factor in factors[band]:
                         moved = values * factor
                         key = text.mix(key + np.minimum.reduceat(moved, starts))
                         key = text.mix(key + np.maximum.reduceat(moved, starts))
-                    keys[rows, band] = key
-            flat = pa.array(keys.reshape(-1).view(np.int64))
-            offsets = np.where(sizes > 0, bands, 0).cumsum()
-            if not sizes.all():
-                flat = pa.array(keys[sizes > 0].reshape(-1).view(np.int64))
-            yield pa.RecordBatch.from_arrays([
-                batch["doc_id"], pa.array(sizes), pa.array(sets[:, 0].view(np.int64)), pa.array(sets[:, 1].view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(np.concatenate([[0], offsets]), pa.int32()), flat),
-            ], ["doc_id", "n_shingles", "set_1", "set_2", "bands"])
+                    keys[:, band] = key
+                offsets = pa.array(np.arange(len(rows) + 1) * bands, pa.int32())
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(rows)), pa.array(np.zeros(len(rows), np.int32)),
+                                                  pa.ListArray.from_arrays(offsets, pa.array(keys.reshape(-1).view(np.int64)))], ["node", "size", "keys"])
 
     return sign
 
@@ -116,13 +117,14 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT, bands: i
     """
     shared.prepare(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signed = docs.mapInArrow(_signer(bands), "doc_id long, n_shingles long, set_1 long, set_2 long, bands array<long>").checkpoint()
+    signed = docs.mapInArrow(_summaries, "doc_id long, n_shingles long, set_1 long, set_2 long").checkpoint()
 
     same = ["n_shingles", "set_1", "set_2"]
     classes = signed.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies")).checkpoint()
     later = signed.join(classes.where("copies > 1"), same).where("doc_id <> class_id").select("doc_id").checkpoint()
-    firsts = shared.keep_matching(signed.where("n_shingles > 0"), later, "doc_id", "left_anti")
-    buckets = repeats.repeated_keys(firsts.select(F.col("doc_id").alias("node"), F.lit(0).alias("size"), F.col("bands").alias("keys")))
+    # Bands are as large as the texts, so they go straight to the search and are never stored.
+    firsts = shared.keep_matching(docs, later, "doc_id", "left_anti")
+    buckets = repeats.repeated_keys(firsts.mapInArrow(_signer(bands), "node long, size int, keys array<long>"))
     buckets = buckets.select(F.col("key").alias("band"), "node").checkpoint()
     # A leader drawn by hash differs from band to band, so one odd document leads few buckets.
     leaders = buckets.groupBy("band").agg(F.min_by("node", F.xxhash64("band", "node")).alias("leader"))
@@ -137,7 +139,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT, bands: i
     group = (classes.select(*same, "class_id").join(joined.withColumnRenamed("node", "class_id"), "class_id", "left")
              .select(*same, F.coalesce("component", "class_id").alias("group_id")))
     component = F.coalesce("group_id", "doc_id")
-    return (signed.drop("bands").join(group, same, "left")
+    return (signed.join(group, same, "left")
             .select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")))
 
 
