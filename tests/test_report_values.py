@@ -151,3 +151,14 @@ def test_late_lines_and_quarantine(spark):
     assert [r["transaction_id"] for r in bad.collect()] == ["B9"]
     clean, bad = feedfiles.quarantine_ledger_lines(ledger.unionByName(ledger))
     assert clean.count() == 3 and [(r["Transaction_ID"], len(r["reasons"])) for r in bad.collect()] == [(None, 1)]
+
+
+def test_high_risk_unmatched_deposits(spark):
+    from ledgermatch.operators import staging
+    from tests import golden
+
+    bank = staging.stage_bank(golden.bank_frame(spark))
+    found = lambda won: [r["txn_id"] for r in insights.high_risk_unmatched_deposits(bank, spark.createDataFrame(won, "bank_txn_id string")).orderBy("txn_id").collect()]
+    # B9 breaks two rules but has no date; no other deposit breaks more than one.
+    assert found([("B7",)]) == ["B1", "B3"]
+    assert found([("B1",), (None,)]) == ["B3"]
