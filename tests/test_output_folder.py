@@ -12,6 +12,7 @@ from tests import golden
 
 WRITING_QUERIES = [
     "bank_line_quarantine",
+    "exception_queue",
 ]
 
 
