@@ -13,6 +13,7 @@ from tests import golden
 WRITING_QUERIES = [
     "bank_line_quarantine",
     "exception_queue",
+    "bank_quality_summary",
 ]
 
 
