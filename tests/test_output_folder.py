@@ -14,6 +14,7 @@ WRITING_QUERIES = [
     "bank_line_quarantine",
     "exception_queue",
     "bank_quality_summary",
+    "fraud_model_scores",
 ]
 
 
