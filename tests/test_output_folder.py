@@ -15,6 +15,7 @@ WRITING_QUERIES = [
     "exception_queue",
     "bank_quality_summary",
     "fraud_model_scores",
+    "dashboard_exports",
 ]
 
 
