@@ -16,6 +16,7 @@ WRITING_QUERIES = [
     "bank_quality_summary",
     "fraud_model_scores",
     "dashboard_exports",
+    "best_matches",
 ]
 
 
