@@ -17,6 +17,7 @@ WRITING_QUERIES = [
     "fraud_model_scores",
     "dashboard_exports",
     "best_matches",
+    "fraud_rule_flags",
 ]
 
 
