@@ -18,6 +18,7 @@ WRITING_QUERIES = [
     "dashboard_exports",
     "best_matches",
     "fraud_rule_flags",
+    "feed_file_validation",
 ]
 
 
