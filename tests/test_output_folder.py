@@ -19,6 +19,7 @@ WRITING_QUERIES = [
     "best_matches",
     "fraud_rule_flags",
     "feed_file_validation",
+    "incremental_bank_merge",
 ]
 
 
