@@ -20,6 +20,7 @@ WRITING_QUERIES = [
     "fraud_rule_flags",
     "feed_file_validation",
     "incremental_bank_merge",
+    "incremental_ledger_merge",
 ]
 
 
