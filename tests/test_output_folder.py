@@ -21,6 +21,7 @@ WRITING_QUERIES = [
     "feed_file_validation",
     "incremental_bank_merge",
     "incremental_ledger_merge",
+    "ingest_raw_feeds",
 ]
 
 
