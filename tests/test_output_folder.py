@@ -22,6 +22,7 @@ WRITING_QUERIES = [
     "incremental_bank_merge",
     "incremental_ledger_merge",
     "ingest_raw_feeds",
+    "ledger_quality_summary",
 ]
 
 
