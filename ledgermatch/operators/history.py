@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgermatch.config import ReconConfig
 from ledgermatch.functions import count_if_true, exact_sum, finite_or_null
-from ledgermatch.operators import matching, periods
-from ledgermatch.operators.queue import QUEUE_COLUMNS, exception_queue
+from ledgermatch.operators import periods
+from ledgermatch.operators.queue import QUEUE_COLUMNS, open_items
 
 
 def queue_changes(expected: DataFrame, received: DataFrame, previous: datetime, current: datetime,
@@ -23,18 +23,11 @@ def queue_changes(expected: DataFrame, received: DataFrame, previous: datetime,
     OPENED if the later queue has more, else RESOLVED. So the earlier queue's rows plus the
     opened less the resolved items are the later queue's rows.
 
-    The tolerance join runs once, over the rows of the later time; the earlier one's pairs are
-    those of which both rows had been loaded.
+    The payments of each time look for their best match among the deposits loaded by then.
     """
-    sides = [side.where(F.col("loaded_at") < F.lit(max(previous, current))).withColumnRenamed("loaded_at", name)
-             for side, name in ((expected, "_ledger_loaded"), (received, "_bank_loaded"))]
-    pairs = matching.match_candidates(*sides, cfg, carry_left=("_ledger_loaded",), carry_right=("_bank_loaded",)).checkpoint()
-
     def queue_at(time: datetime, sign: int) -> DataFrame:
-        ledger, bank = F.col("_ledger_loaded") < F.lit(time), F.col("_bank_loaded") < F.lit(time)
-        best = matching.best_matches(pairs.where(ledger & bank)).select("internal_txn_id", "bank_txn_id").checkpoint()
-        rows = exception_queue(matching.unmatched_expected(sides[0].where(ledger), best), matching.unmatched_received(sides[1].where(bank), best))
-        return rows.withColumn("_sign", F.lit(sign))
+        sides = [side.where(F.col("loaded_at") < F.lit(time)).drop("loaded_at") for side in (expected, received)]
+        return open_items(*sides, cfg).withColumn("_sign", F.lit(sign))
 
     both = queue_at(previous, -1).unionByName(queue_at(current, 1))
     changed = both.groupBy(*QUEUE_COLUMNS).agg(F.sum("_sign").alias("_more")).where("_more <> 0")

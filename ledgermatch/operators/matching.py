@@ -24,6 +24,11 @@ split into a grid of blocks: each payment is put in one row of the grid and copi
 its columns, each deposit in one column and copied to all its rows, so every pair still
 meets exactly once. However many hot cells there are, all are split; their list is
 broadcast only while it is short.
+
+The pairs grow with the product of both sides, as more rows share the same days. Where only the
+best match of each payment is wanted, `nearest_only` therefore finds it without pairing: both
+sides are sorted by amount within each day, and of a day's deposits only the next one below and
+the next one above the payment's amount can be its best match. That work grows with the rows.
 """
 
 from __future__ import annotations
@@ -49,6 +54,10 @@ BEST_MATCH_ORDER = (
 
 _CELL_CLAMP = 1e15
 
+# Amount cells that are sorted together when looking for the nearest deposits of a day. A
+# payment's window reaches over three cells, so few payments need two such bands.
+_BAND_CELLS = 32
+
 # A list of this many hot cells takes well under 100 MB as a broadcast table.
 _BROADCAST_CELLS = 500_000
 
@@ -119,10 +128,55 @@ def _in_blocks(side: DataFrame, hot: DataFrame, own: str, other: str) -> DataFra
             .drop("_place", f"{own}s", f"{other}s"))
 
 
+def _nearest_pairs(expected: DataFrame, received: DataFrame, cfg: ReconConfig) -> DataFrame:
+    """Each payment with the deposit that BEST_MATCH_ORDER puts first, if any is close enough.
+
+    Payments of the same date and amount share one search, and equal deposits of a day count
+    once. A struct compares its fields in order; `_last` puts its NULLs behind all values.
+    """
+    days, abs_tol, rel_tol = cfg.match_days, cfg.abs_tol, cfg.rel_tol
+    grid = _amount_grid(abs_tol, rel_tol)
+    band = lambda amount, slack: F.floor(_cell(grid(amount) + F.lit(slack)) / _BAND_CELLS)
+    payments = expected.where(F.col("txn_date").isNotNull() & F.col("expected_amount").isNotNull())
+    asked = payments.select("txn_date", F.col("expected_amount").alias("amount")).distinct()
+    tol = F.greatest(F.lit(abs_tol), F.lit(rel_tol) * F.col("amount"))
+    asked = (asked.withColumn("band", F.explode(F.sequence(band(F.col("amount") - tol, -1e-6), band(F.col("amount") + tol, 1e-6))))
+             .withColumn("day", F.explode(F.transform(F.sequence(F.lit(-days), F.lit(days)), lambda gap: F.date_add("txn_date", gap)))))
+    deposit = F.struct(*_last("txn_id"), "bank_date", "received_amount", *_last("transaction_type"), *_last("is_fraud"))
+    offered = (received.where(F.col("bank_date").isNotNull() & F.col("received_amount").isNotNull())
+               .groupBy(F.col("bank_date").alias("day"), F.col("received_amount").alias("amount")).agg(F.min(deposit).alias("deposit"))
+               .withColumn("band", band(F.col("amount"), 0.0)))
+
+    def closest(order: Column) -> Column:
+        # Deposits have no txn_date and so come before the payments of their amount.
+        w = Window.partitionBy("day", "band").orderBy(order, F.col("txn_date").asc_nulls_first())
+        return F.last("deposit", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    def ranked(side: str) -> Column:
+        received_amount = F.col(f"{side}.received_amount")
+        return F.when(within_amount(F.col("amount"), received_amount, abs_tol, rel_tol), F.struct(
+            F.abs(F.datediff("day", "txn_date")).alias("days"), F.abs(received_amount - F.col("amount")).alias("dollars"), F.col(side).alias("deposit")))
+
+    found = (offered.unionByName(asked, allowMissingColumns=True)
+             .select("txn_date", "amount", "day", closest(F.col("amount").asc()).alias("below"), closest(F.col("amount").desc()).alias("above"))
+             .where(F.col("txn_date").isNotNull())
+             .select("txn_date", F.col("amount").alias("expected_amount"), F.least(ranked("below"), ranked("above")).alias("best"))
+             .where(F.col("best").isNotNull())
+             .groupBy("txn_date", "expected_amount").agg(F.min("best").alias("best")))
+    return payments.join(found, ["txn_date", "expected_amount"]).select(
+        F.col("txn_id").alias("internal_txn_id"), "customer_id", F.col("txn_date").alias("internal_date"), "expected_amount",
+        F.col("best.deposit.txn_id").alias("bank_txn_id"), "best.deposit.bank_date", "best.deposit.received_amount",
+        "best.deposit.transaction_type", "best.deposit.is_fraud")
+
+
+def _last(column: str) -> tuple[Column, Column]:
+    return F.col(column).isNull().alias(f"no_{column}"), F.col(column)
+
+
 def match_candidates(expected: DataFrame, received: DataFrame,
                      cfg: ReconConfig = ReconConfig(), split_hot_cells: bool = True,
                      carry_left: tuple[str, ...] = (), carry_right: tuple[str, ...] = (),
-                     join_condition: Column | None = None) -> DataFrame:
+                     join_condition: Column | None = None, nearest_only: bool = False) -> DataFrame:
     """Every (payment, deposit) pair within the day window and amount tolerance.
 
     `expected` has txn_id, customer_id, txn_date, expected_amount; `received` has
@@ -134,7 +188,14 @@ def match_candidates(expected: DataFrame, received: DataFrame,
     extra pass over their dates and amounts finds crowded cells and spreads them over several
     tasks (see module doc). Streams, which can't be counted, switch it off. `join_condition`,
     over carried columns, is added to the join itself (streams use it to bound their state).
+
+    With `nearest_only`, each payment keeps only the pair that best_matches would choose for it
+    (see module doc); the options for hot cells, carried columns and the join don't apply. Deposits
+    whose amount_diff is the same double on the same side count as equally near only if their
+    amounts are equal.
     """
+    if nearest_only:
+        return _with_differences(_nearest_pairs(expected, received, cfg))
     days, abs_tol, rel_tol = cfg.match_days, cfg.abs_tol, cfg.rel_tol
     width = 2 * days + 1
     grid = _amount_grid(abs_tol, rel_tol)
@@ -180,13 +241,17 @@ def match_candidates(expected: DataFrame, received: DataFrame,
     pairs = joined.where(
         within_days(F.col("internal_date"), F.col("bank_date"), days)
         & within_amount(F.col("expected_amount"), F.col("received_amount"), abs_tol, rel_tol))
+    return _with_differences(pairs, (*carry_left, *carry_right))
+
+
+def _with_differences(pairs: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     diff = F.col("received_amount") - F.col("expected_amount")
     return pairs.select(
         "internal_txn_id", "bank_txn_id", "customer_id", "internal_date", "bank_date",
         "expected_amount", "received_amount",
         diff.alias("amount_diff"), F.abs(diff).alias("abs_amount_diff"),
         F.abs(F.datediff("bank_date", "internal_date")).cast("bigint").alias("abs_day_diff"),
-        "transaction_type", "is_fraud", *carry_left, *carry_right)
+        "transaction_type", "is_fraud", *carried)
 
 
 def best_matches(candidates: DataFrame, key: str = "internal_txn_id",

@@ -44,7 +44,7 @@ def exception_queue(unmatched_ledger: DataFrame, unmatched_bank: DataFrame) -> D
 def open_items(expected: DataFrame, received: DataFrame,
                cfg: ReconConfig = ReconConfig()) -> DataFrame:
     """The exception queue of two stored sides, matched here."""
-    best = (matching.best_matches(matching.match_candidates(expected, received, cfg))
+    best = (matching.best_matches(matching.match_candidates(expected, received, cfg, nearest_only=True))
             .select("internal_txn_id", "bank_txn_id").checkpoint())
     return exception_queue(matching.unmatched_expected(expected, best),
                            matching.unmatched_received(received, best))

@@ -152,7 +152,8 @@ def run_reconciliation(spark: SparkSession, ledger_raw: DataFrame, bank_raw: Dat
         expected, received = t["mart.internal_expected"], t["mart.bank_received"]
         cand = run.save(matching.match_candidates(expected, received, cfg),
                         "mart", "recon_match_candidates")
-        best = run.save(matching.best_matches(cand), "mart", "recon_txn_matches")
+        nearest = matching.match_candidates(expected, received, cfg, nearest_only=True)
+        best = run.save(matching.best_matches(nearest), "mart", "recon_txn_matches")
         t.update({"mart.recon_match_candidates": cand, "mart.recon_txn_matches": best})
         _run_all(run, t, [
             ("mart", "recon_unmatched_internal",

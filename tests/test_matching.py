@@ -6,6 +6,7 @@ from datetime import date, timedelta
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ledgermatch.config import ReconConfig
 from ledgermatch.operators import insights, matching
@@ -50,6 +51,22 @@ def test_bucketed_join_equals_brute_force(spark, seed, days, a, r):
     assert got == _brute(left, right, days, a, r)
 
 
+@settings(max_examples=8, deadline=None)
+@given(seed=st.integers(0, 10_000), days=st.integers(0, 4),
+       a=st.sampled_from([0.0, 0.5, 1.0, 5.0]), r=st.sampled_from([0.0, 0.01, 0.05]))
+def test_nearest_pairs_give_the_best_matches(spark, seed, days, a, r):
+    rng = random.Random(seed)
+    ids = lambda side: [(rng.choice([None, i, i, side[0][0]]), d, v) for i, d, v in side]
+    e, b = _frames(spark, ids(_random_side(rng, 60, "L")), ids(_random_side(rng, 90, "R")))
+    b = b.withColumn("is_fraud", F.expr("CASE WHEN hash(received_amount) % 3 <> 0 THEN abs(hash(txn_id, received_amount)) % 2 END"))
+    b = b.unionByName(b.withColumn("transaction_type", F.lit("atm"))).checkpoint()
+    cfg = ReconConfig(match_days=days, abs_tol=a, rel_tol=r)
+    nearest = matching.match_candidates(e, b, cfg, nearest_only=True)
+    assert nearest.count() <= e.count()
+    rows = lambda df: sorted(map(repr, df.collect()))
+    assert rows(matching.best_matches(nearest)) == rows(matching.best_matches(matching.match_candidates(e, b, cfg)))
+
+
 @pytest.mark.parametrize("payments, deposits", [(30, 90), (120, 2), (3, 100)])
 def test_hot_cells_are_split_without_changing_pairs(spark, payments, deposits):
     rng = random.Random(3)
