@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 
 from ledgermatch.functions import clean_text
 
+# Payments and possible parts that one task sorts and gathers. Shuffled, they are so small that
+# Spark would put millions in one task.
+ROWS_PER_TASK = 200_000
+
 _NOTHING = (np.inf, ())
 
 
@@ -92,19 +96,25 @@ def partial_payments(payments: DataFrame, deposits: DataFrame, days: int = 3) ->
     dollars up, match nothing.
     """
     payments = payments.where("customer_id is not null").withColumn("target", cents(F.col("expected_amount"))).where("target is not null")
-    targets = payments.select("customer_id", "txn_date", "target").distinct()
+    rows = payments.count() + deposits.count() * (2 * days + 1)
+    tasks = max(payments.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
+    dealt = lambda part: part.repartition(tasks, "customer_id", "txn_date")
+    targets = dealt(payments.select("customer_id", "txn_date", "target")).distinct()
     largest = targets.groupBy("customer_id", "txn_date").agg(F.max("target").alias("largest"))
+    # Each deposit is a row for every day it may settle, far more than its table's size tells, so
+    # none of these joins may broadcast them.
     parts = (deposits.where("amount > 0 and deposit_date is not null")
              .select(clean_text("customer_id").alias("customer_id"), F.col("deposit_id").cast("bigint").alias("id"), cents(F.col("amount")).alias("part"),
                      F.explode(F.sequence(F.date_sub("deposit_date", days), F.date_add("deposit_date", days))).alias("txn_date"))
-             .where("customer_id is not null and part is not null")
-             .join(largest, ["customer_id", "txn_date"]).where("part <= largest + greatest(100, largest div 100)"))
+             .where("customer_id is not null and part is not null"))
+    parts = (dealt(parts).join(largest.hint("merge"), ["customer_id", "txn_date"])
+             .where("part <= largest + greatest(100, largest div 100)"))
     smallest = Window.partitionBy("customer_id", "txn_date", "part").orderBy("id")
     parts = parts.withColumn("_rank", F.row_number().over(smallest)).where("_rank <= 3")
     lists = (parts.groupBy("customer_id", "txn_date").agg(F.collect_list(F.struct("part", "id")).alias("parts")).where(F.size("parts") > 1)
              .select("customer_id", "txn_date", F.col("parts.part").alias("amounts"), F.col("parts.id").alias("ids")))
     # Dealt out by payment, so that a customer with many payments is searched by many tasks.
-    searches = targets.join(lists, ["customer_id", "txn_date"]).repartition("customer_id", "txn_date", "target")
+    searches = targets.join(lists.hint("merge"), ["customer_id", "txn_date"]).repartition("customer_id", "txn_date", "target")
     sets = searches.mapInPandas(_search, "customer_id string, txn_date date, target bigint, deposit_ids array<bigint>, total bigint")
     return payments.join(sets, ["customer_id", "txn_date", "target"]).select(
         "file_id", "line_no", "txn_id", "customer_id", "txn_date", "expected_amount", F.size("deposit_ids").alias("deposits"), "deposit_ids",

@@ -70,3 +70,12 @@ def test_payments_equal_trying_all(spark):
 
 def test_without_rows(spark):
     assert partial_payments(spark.createDataFrame([], PAYMENTS), spark.createDataFrame([], DEPOSITS)).count() == 0
+
+
+def test_deposits_are_not_broadcast_once_for_every_day(spark):
+    """The table's size does not tell how many rows its deposits become."""
+    payments = spark.range(1).selectExpr("id as file_id", "id as line_no", "'T' as txn_id", "concat('C', id div 9) as customer_id", "date_from_unix_date(int(id div 9)) as txn_date", "30d as expected_amount")
+    deposits = spark.range(1, 3).selectExpr("id as deposit_id", "concat('C', id div 9) as customer_id", "date_from_unix_date(int(id div 9)) as deposit_date", "10d * id as amount")
+    found = partial_payments(payments, deposits)
+    assert found._jdf.queryExecution().sparkPlan().toString().count("SortMergeJoin") == 2
+    assert [sorted(row.deposit_ids) for row in found.collect()] == [[1, 2]]
