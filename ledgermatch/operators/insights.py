@@ -109,19 +109,12 @@ def match_parameter_sweep(expected: DataFrame, received: DataFrame,
     """Candidate pairs, matched ledger ids and unmatched ledger rows for each
     (days, abs_tol) on the grid.
 
-    The tolerance join runs once with the widest setting; every narrower
-    setting's pairs are a subset, counted per ledger id by re-testing the exact
-    rule. The counts are kept in the checkpoint folder, as two aggregates read them.
+    Candidates are counted per ledger id without making the pairs, whose number grows with the
+    square of the rows. The counts are kept in the checkpoint folder, as two aggregates read them.
     """
     checkpoint_root(expected.sparkSession)
-    wide = ReconConfig(match_days=max(days_grid), abs_tol=max(abs_grid), rel_tol=rel_tol)
-    cands = matching.match_candidates(expected, received, wide).select(
-        "internal_txn_id", "internal_date", "bank_date", "expected_amount", "received_amount")
     grid = [(d, float(a)) for d in days_grid for a in abs_grid]
-    counted = cands.groupBy("internal_txn_id").agg(*[
-        count_if_true(matching.within_days(F.col("internal_date"), F.col("bank_date"), d)
-                      & matching.within_amount(F.col("expected_amount"), F.col("received_amount"), a, rel_tol))
-        .alias(f"n_{i}") for i, (d, a) in enumerate(grid)]).checkpoint()
+    counted = matching.candidate_counts(expected, received, grid, rel_tol).checkpoint()
     per_id = (counted.select("internal_txn_id", F.explode(F.array(*[
         F.struct(F.lit(d).alias("days"), F.lit(a).alias("abs_tol"), F.col(f"n_{i}").alias("n"))
         for i, (d, a) in enumerate(grid)])).alias("_s"))

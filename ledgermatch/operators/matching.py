@@ -29,10 +29,15 @@ The pairs grow with the product of both sides, as more rows share the same days.
 best match of each payment is wanted, `nearest_only` therefore finds it without pairing: both
 sides are sorted by amount within each day, and of a day's deposits only the next one below and
 the next one above the payment's amount can be its best match. That work grows with the rows.
+`candidate_counts` counts pairs in the same order: a payment's candidates on a day are the deposits up
+to the highest amount that fits it, less those below the lowest one.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -173,6 +178,66 @@ def _last(column: str) -> tuple[Column, Column]:
     return F.col(column).isNull().alias(f"no_{column}"), F.col(column)
 
 
+def _fitting_range(expected: Column, abs_tol: float, rel_tol: float) -> tuple[Column, Column]:
+    """Two amounts next to the lowest and the highest one that fit `expected` by within_amount: no
+    other double lies between each and the range's end, so that only they need the test itself.
+
+    The difference of two amounts within a factor of two is exact. Below twice `abs_tol` it may be
+    rounded, by half a step of `abs_tol` at most.
+    """
+    tol, step = F.greatest(F.lit(abs_tol), F.lit(rel_tol) * expected), math.ulp(abs_tol)
+    low, high = expected - tol, expected + tol
+    return (F.when(expected < F.lit(2 * abs_tol), low - F.lit(step / 2)).otherwise(low),
+            F.when(within_amount(expected, high + F.lit(step), abs_tol, rel_tol), high + F.lit(step)).otherwise(high))
+
+
+def candidate_counts(expected: DataFrame, received: DataFrame, settings: Sequence[tuple[int, float]], rel_tol: float) -> DataFrame:
+    """Per ledger id (NULL ids as one group) the number of rows that match_candidates gives for
+    each of the `settings` (days, abs_tol), as n_0, n_1 and so on; ids without any are left out.
+
+    No pairs are made (see module doc), so the work grows with the rows. Amounts must be positive and
+    `rel_tol` at most 0.5.
+    """
+    if not 0 <= rel_tol <= 0.5:
+        raise ValueError("rel_tol must lie between 0 and 0.5")
+    tolerances, days = sorted({a for _, a in settings}), max(d for d, _ in settings)
+    grid = _amount_grid(tolerances[-1], rel_tol)
+    band = lambda amount: F.floor(_cell(grid(amount)) / _BAND_CELLS)
+    payments = expected.where(F.col("txn_date").isNotNull() & F.col("expected_amount").isNotNull())
+    amount = F.col("expected_amount")
+
+    def edges(abs_tol: float) -> list[Column]:
+        """Where to read the running count, and its sign. Deposits have place 1 among equal amounts.
+        A range that reaches into the next band also takes the rest of its first band."""
+        low, high = _fitting_range(amount, abs_tol, rel_tol)
+        fits = lambda edge: within_amount(amount, edge, abs_tol, rel_tol)
+        edge = lambda sign, at, value, place: F.struct(
+            F.lit(abs_tol).alias("abs_tol"), F.lit(sign).alias("sign"), at.alias("band"), value.alias("amount"), place.alias("place"))
+        rest = edge(1, band(low), F.lit(math.inf), F.lit(2))
+        return [edge(-1, band(low), low, F.when(fits(low), 0).otherwise(2)), edge(1, band(high), high, F.when(fits(high), 2).otherwise(0)),
+                F.when(band(low) < band(high), rest)]
+
+    asked = (payments.select("txn_date", "expected_amount").distinct()
+             .select("txn_date", "expected_amount", F.explode(F.array(*[e for a in tolerances for e in edges(a)])).alias("edge"))
+             .where(F.col("edge").isNotNull()).select("txn_date", "expected_amount", "edge.*"))
+    # Each deposit is offered to the payments of every day within reach.
+    offered = (received.where(F.col("bank_date").isNotNull() & F.col("received_amount").isNotNull())
+               .groupBy("bank_date", F.col("received_amount").alias("amount")).agg(F.count(F.lit(1)).alias("deposits"))
+               .withColumns({"band": band(F.col("amount")), "place": F.lit(1), "gap": F.explode(F.sequence(F.lit(-days), F.lit(days)))})
+               .withColumn("txn_date", F.date_add("bank_date", F.col("gap"))).drop("bank_date"))
+    so_far = Window.partitionBy("txn_date", "band").orderBy("amount", "place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = {d: F.sum(F.when(F.abs("gap") <= d, F.col("deposits"))).over(so_far) for d, _ in settings}
+    read = (offered.unionByName(asked, allowMissingColumns=True)
+            .select("txn_date", "expected_amount", "abs_tol", "sign", *[total.alias(f"within_{d}") for d, total in within.items()])
+            .where(F.col("sign").isNotNull()))
+    names = [f"n_{i}" for i in range(len(settings))]
+    found = read.groupBy("txn_date", "expected_amount").agg(*[
+        F.sum(F.when(F.col("abs_tol") == a, F.col("sign") * F.coalesce(f"within_{d}", F.lit(0))).otherwise(0)).alias(name)
+        for name, (d, a) in zip(names, settings)])
+    return (payments.join(found, ["txn_date", "expected_amount"]).groupBy(F.col("txn_id").alias("internal_txn_id"))
+            .agg(*[F.sum(name).alias(name) for name in names]).where(F.greatest(*names, F.lit(0)) > 0))
+
+
 def match_candidates(expected: DataFrame, received: DataFrame,
                      cfg: ReconConfig = ReconConfig(), split_hot_cells: bool = True,
                      carry_left: tuple[str, ...] = (), carry_right: tuple[str, ...] = (),

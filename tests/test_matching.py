@@ -1,6 +1,8 @@
 """The bucketed tolerance join against a brute-force pairing, and its plan."""
 
+import math
 import random
+from collections import Counter
 from datetime import date, timedelta
 
 import pytest
@@ -92,6 +94,28 @@ def test_parameter_sweep_counts(spark):
         (2, 0.5): (2, 2, 1), (2, 1.0): (4, 2, 1), (2, 5.0): (6, 2, 1)}
 
 
+def test_candidates_are_counted_like_pairs_at_the_edges_of_the_tolerance(spark):
+    # Made-up cents around the tolerances, with the neighbouring doubles of each sum and difference.
+    rng = random.Random(11)
+    day, grid = date(2024, 1, 10), [(0, 0.5), (0, 5.0), (2, 1.0), (2, 5.0)]
+    cents = [rng.randint(1, 1200) for _ in range(150)] + [rng.randint(9_000, 120_000) for _ in range(60)]
+    left = [(f"L{i % 170}", day + timedelta(days=i % 3), c / 100) for i, c in enumerate(cents)]
+    edges = [x for _, _, e in left for a in (0.5, 1.0, 5.0) for x in (e - max(a, 0.01 * e), e + max(a, 0.01 * e))]
+    near = [y for x in edges for y in (x, round(x, 2), math.nextafter(x, 0), math.nextafter(x, math.inf)) if y > 0]
+    right = [(f"R{i}", day + timedelta(days=i % 4), x) for i, x in enumerate(near)]
+    counted = matching.candidate_counts(*_frames(spark, left, right), grid, 0.01).collect()
+    for i, (days, a) in enumerate(grid):
+        pairs = Counter(pair[0] for pair in _brute(left, right, days, a, 0.01))
+        assert {r.internal_txn_id: r[f"n_{i}"] for r in counted if r[f"n_{i}"]} == pairs
+
+
+def test_parameter_sweep_makes_no_pairs(spark, monkeypatch):
+    monkeypatch.setattr(matching, "match_candidates", lambda *args, **options: pytest.fail("pairs were made"))
+    day = date(2024, 1, 10)
+    sides = _frames(spark, [(None, day, 20.0)] * 3, [("R", day, 20.0)] * 4)
+    assert {tuple(r) for r in insights.match_parameter_sweep(*sides, (0,), (1.0,)).collect()} == {(0, 1.0, 12, 1, 3)}
+
+
 def test_plan_has_no_pairwise_join(spark):
     rng = random.Random(5)
     e, b = _frames(spark, _random_side(rng, 10, "L"), _random_side(rng, 10, "R"))
